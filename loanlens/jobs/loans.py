@@ -213,3 +213,18 @@ def median_amount_approx(spark: SparkSession, root: str) -> DataFrame:
 def distinct_officers_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct officer count per branch."""
     return reports.approx_distinct_officers(loans(spark, root))
+
+
+def conformed_loans(spark: SparkSession, root: str) -> DataFrame:
+    """The loans table cast to the dictionary's declared types, with column metadata."""
+    from loanlens.sources.dictionary import LOANS_DICTIONARY, conform
+    return conform(loans(spark, root), LOANS_DICTIONARY)
+
+
+def described_view(spark: SparkSession, root: str) -> DataFrame:
+    """Dictionary entries of a derived loans view: kept columns plus a derived ratio."""
+    from loanlens.sources.dictionary import LOANS_DICTIONARY, describe_view
+    view = derive.derive_from_columns(
+        loans(spark, root).select("loan_number", "branch_code", "loan_amount", "annual_income"),
+        "loan_amount", "annual_income", "/", "loan_to_income")
+    return describe_view(spark, view, LOANS_DICTIONARY)
