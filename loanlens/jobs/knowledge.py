@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanlens.plans import glossary
 from loanlens.session import new_location
-from loanlens.sources.knowledge import knowledge_categories, knowledge_entries
+from loanlens.sources.knowledge import ENTRY_COLUMNS, knowledge_categories, knowledge_entries
 from loanlens.sources.tables import read_table
 
 
 def entries(spark: SparkSession, root: str) -> DataFrame:
     """One row per glossary or recipe entry of every valid current snapshot."""
-    return knowledge_entries(read_table(spark, root, "knowledge_files"))
+    return knowledge_entries(read_table(spark, root, "knowledge_files")).select(*ENTRY_COLUMNS)
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:

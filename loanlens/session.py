@@ -33,3 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, kind: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return os.path.join(shared_folder(spark), kind, uuid.uuid4().hex)
+
+
+def fan_out_partitions(spark: SparkSession, per_core: int = 2) -> int:
+    """Partition count for stages whose rows multiply (explodes, wide joins).
+
+    Such stages are small in bytes before they run, so adaptive execution would
+    pack them into a few tasks; spreading them over every core keeps the work
+    parallel. Scales with the cluster's default parallelism.
+    """
+    return max(1, spark.sparkContext.defaultParallelism * per_core)

@@ -80,10 +80,10 @@ def knowledge_entries(knowledge_files: DataFrame) -> DataFrame:
     """
     snaps = parse_snapshots(knowledge_files).filter(F.col("entries").isNotNull())
     exploded = snaps.select(
-        "file_name", "kind", "category", "title", "description",
+        "file_id", "file_name", "kind", "category", "title", "description",
         F.posexplode(F.map_entries("entries")).alias("pos", "entry"))
     latest = (exploded.groupBy("file_name", F.col("entry.key").alias("name"))
-              .agg(F.min("pos").alias("first_pos"),
+              .agg(F.min("pos").alias("first_pos"), F.first("file_id").alias("file_id"),
                    F.max_by(F.col("entry.value"), F.col("pos")).alias("value"),
                    F.first("kind").alias("kind"), F.first("category").alias("category"),
                    F.first("title").alias("category_title"),
@@ -92,13 +92,13 @@ def knowledge_entries(knowledge_files: DataFrame) -> DataFrame:
     return latest.select(
         "file_name", "kind", "category", "name", place.cast("int").alias("position"),
         *[F.col(f"value.{f.name}").alias(f.name) for f in ENTRY.fields],
-        "category_title", "category_description")
+        "category_title", "category_description", "file_id")
 
 
 def knowledge_categories(knowledge_files: DataFrame) -> DataFrame:
     """One row per valid current snapshot: kind, category, title, description, entry names."""
     return (parse_snapshots(knowledge_files).filter(F.col("entries").isNotNull())
-            .select("file_name", "kind", "category", "title", "description", "names"))
+            .select("file_id", "file_name", "kind", "category", "title", "description", "names"))
 
 
 def write_quarantine(knowledge_files: DataFrame, path: str) -> None:
