@@ -1,7 +1,8 @@
 """Grouped and whole-view aggregates.
 
 One aggregation function applies to several columns; outputs keep their input
-names. Every function skips nulls. ``sum`` and the counts give 0 over no
+names. Every function skips nulls. The median is exact and computed by a
+distributed selection, so a group of any size is never held by one task. ``sum`` and the counts give 0 over no
 values; the others give null. Grouping drops rows whose key is null unless
 asked to keep them. Spark computes partial aggregates on each task before the
 shuffle on the group keys, so a hot key costs one partial row per task.
@@ -59,6 +60,11 @@ def aggregate_group(df: DataFrame, groupby: list[str] | str, columns: list[str]
     for name in keys + cols:
         column_type(df, name)
     src = df if keep_null_keys else df.dropna(subset=keys)
+    if aggregation == "median" and not keep_null_keys:
+        out = exact_median(src, keys, cols[0])
+        for c in cols[1:]:
+            out = out.join(exact_median(src, keys, c), keys)
+        return out
     return src.groupBy(*keys).agg(*[aggregate_expr(c, aggregation, df.schema[c].dataType)
                                     for c in cols])
 
@@ -92,3 +98,41 @@ def count_rows(df: DataFrame, **conditions: Column) -> DataFrame:
     exprs = [F.count(F.lit(1)).alias("rows")]
     exprs += [F.count(F.when(cond, 1)).alias(name) for name, cond in conditions.items()]
     return df.agg(*exprs)
+
+
+def exact_median(df: DataFrame, keys: list[str] | str, value: str, out: str | None = None,
+                 partitions: int | None = None) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values), null for no values.
+
+    No group is gathered into one task, however large: the values are range
+    partitioned on (group, value), each group's values are counted per
+    partition, prefix sums over that small table locate the partitions holding
+    the middle ranks, and only those partitions rank their rows. One row per
+    group of ``df`` with a non-null key.
+    """
+    from pyspark.sql import Window
+
+    from loanlens.session import fan_out_partitions
+
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    out = out or value
+    spark = df.sparkSession
+    parts = partitions or fan_out_partitions(spark)
+    keyed = df.dropna(subset=keys)
+    sizes = keyed.groupBy(*keys).agg(F.count(F.col(value)).alias("_n"))
+    ranged = (keyed.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+              .repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()))
+    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    lo, hi = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+    blocks = (counts.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+              .join(sizes, keys)
+              .filter(((lo >= F.col("_start")) & (lo < F.col("_start") + F.col("_c")))
+                      | ((hi >= F.col("_start")) & (hi < F.col("_start") + F.col("_c"))))
+              .select("_pid", *keys, "_start", "_n"))
+    local = Window.partitionBy("_pid", *keys).orderBy("_v")
+    picked = (ranged.join(blocks, ["_pid", *keys])
+              .withColumn("_r", F.col("_start") + F.row_number().over(local) - 1)
+              .filter((F.col("_r") == lo) | (F.col("_r") == hi)))
+    medians = picked.groupBy(*keys).agg(F.avg("_v").cast("double").alias(out))
+    return sizes.join(medians, keys, "left").select(*keys, out)

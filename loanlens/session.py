@@ -43,3 +43,16 @@ def fan_out_partitions(spark: SparkSession, per_core: int = 2) -> int:
     parallel. Scales with the cluster's default parallelism.
     """
     return max(1, spark.sparkContext.defaultParallelism * per_core)
+
+
+def materialize(df, kind: str = "intermediate"):
+    """Write ``df`` as a Parquet table in the shared folder and continue from it.
+
+    Used where one intermediate table feeds several later steps: it is computed
+    once, later steps read only the columns they need, and a lost executor
+    costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, kind)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -230,3 +230,25 @@ def test_union_by_name_fills_missing(spark):
     a = spark.createDataFrame([(1,)], "x int")
     b = spark.createDataFrame([(2, "y")], "x int, y string")
     assert sorted(map(tuple, joins.union_by_name(a, b).collect())) == [(1, None), (2, "y")]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_exact_median_with_a_hot_group(spark, seed):
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    groups = ["hot"] * 3000 + [f"g{i}" for i in rng.integers(0, 40, 2000)]
+    values = rng.integers(0, 500, len(groups)).astype(float)
+    rows = [(g, None if rng.random() < 0.05 else float(v)) for g, v in zip(groups, values)]
+    rows += [("empty", None), (None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["v"] for r in agg.exact_median(df, "g", "v", partitions=13).collect()}
+    want = {}
+    for g, v in rows:
+        if g is not None:
+            want.setdefault(g, [])
+            if v is not None:
+                want[g].append(v)
+    assert set(got) == set(want)
+    for g, vs in want.items():
+        assert (got[g] is None) if not vs else got[g] == pytest.approx(float(np.median(vs)))
