@@ -57,11 +57,13 @@ def parse_snapshots(knowledge_files: DataFrame) -> DataFrame:
     body keeps its first place.
     """
     cur = current_snapshots(knowledge_files)
-    return cur.select(
+    # The body is parsed inside a one-element generator, so the parse runs once
+    # per snapshot even where later filters and projections use its result.
+    parsed = cur.select(
         "file_id", "file_name", "kind", "title", "description", "loaded_at",
         category_of(F.col("file_name")).alias("category"),
-        parsed_body(F.col("body")).alias("entries"),
-    ).withColumn("names", F.array_distinct(F.map_keys("entries")))
+        F.explode_outer(F.array(parsed_body(F.col("body")))).alias("entries"))
+    return parsed.withColumn("names", F.array_distinct(F.map_keys("entries")))
 
 
 def quarantined_snapshots(knowledge_files: DataFrame) -> DataFrame:

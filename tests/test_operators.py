@@ -252,3 +252,17 @@ def test_exact_median_with_a_hot_group(spark, seed):
     assert set(got) == set(want)
     for g, vs in want.items():
         assert (got[g] is None) if not vs else got[g] == pytest.approx(float(np.median(vs)))
+
+
+def test_select_base_and_reshape(view):
+    from loanlens.operators.views import rename_columns, select_base, select_columns
+
+    datasets = {"loans": view}
+    assert select_base(datasets) is view
+    with pytest.raises(ValueError):
+        select_base(datasets, "nope")
+    named = rename_columns(view, {"amount": "Loan Amount", "branch": "Branch Code"})
+    assert named.columns == ["id", "Branch Code", "officer", "Loan Amount", "closed"]
+    assert select_columns(named, ["Loan Amount", "id"]).columns == ["Loan Amount", "id"]
+    with pytest.raises(ValueError):
+        select_columns(view, ["missing"])
