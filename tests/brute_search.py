@@ -142,3 +142,22 @@ def lexical_search(question, docs, tfs, weights, per_kind=1, per_question=3, thr
         if -neg >= threshold:
             hits.append((rank, kind, cat, name, -neg))
     return hits
+
+
+def hybrid_search(question, qvec, docs, dvecs, tfs, weights, per_kind=1, per_question=3,
+                  threshold=40.0, lw=1.0, dw=1.0):
+    """Hybrid search comparing the question with every category and entry."""
+    s = scores(question, tfs, weights)
+    meta = {key: (kind, cat) for key, kind, cat, _ in docs}
+
+    def hybrid(key):
+        return lw * s.get(key, 0.0) + dw * float(sum(a * b for a, b in zip(qvec, dvecs[key])))
+    chosen = []
+    for kind in ("definitions", "prompts"):
+        cands = [(-round(hybrid(key), 6), cat, key[0]) for key, (k, cat) in meta.items()
+                 if k == kind and key[1] is None]
+        chosen += [f for _, _, f in sorted(cands)[:per_kind]]
+    ents = [(-round(hybrid(key), 6), meta[key][0], meta[key][1], key[1], key[0])
+            for key in meta if key[1] is not None and key[0] in chosen]
+    return [(rank, kind, cat, name, -neg) for rank, (neg, kind, cat, name, _) in
+            enumerate(sorted(ents)[:per_question], 1) if -neg >= threshold]

@@ -149,3 +149,23 @@ def test_scores_do_not_depend_on_partitioning(spark, odd):
     ra = {tuple(r[k] for k in key): round(r["score"], 6) for r in a.collect()}
     rb = {tuple(r[k] for k in key): round(r["score"], 6) for r in b.collect()}
     assert ra == rb
+
+
+@pytest.mark.parametrize("dense_weight,threshold", [(1.0, 40.0), (400.0, 60.0)])
+def test_hybrid_search_matches(spark, odd, dense_weight, threshold):
+    from loanlens.plans.embedding import HashingEncoder
+
+    enc = HashingEncoder(dim=64, max_tokens=512)
+    dvecs = dict(zip([d[0] for d in odd["docs"]], enc([d[3] for d in odd["docs"]])))
+    want = []
+    for rid, m in odd["questions"].items():
+        qvec = enc([m])[0]
+        want += [(rid, *h) for h in B.hybrid_search(m, qvec, odd["docs"], dvecs, odd["tfs"],
+                                                    odd["weights"], threshold=threshold,
+                                                    dw=dense_weight)]
+    got = sorted((r["request_id"], r["rank"], r["kind"], r["category"], r["name"], r["score"])
+                 for r in S.hybrid(spark, odd["root"], threshold=threshold,
+                                   dense_weight=dense_weight).collect())
+    want = sorted(want)
+    assert [g[:5] for g in got] == [w[:5] for w in want]
+    assert all(g[5] == pytest.approx(w[5], abs=1e-4) for g, w in zip(got, want))
