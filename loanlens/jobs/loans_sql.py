@@ -4,7 +4,7 @@ Each statement runs over views named after the source tables and restates the
 job's result in plain SQL.
 """
 
-from loanlens.plans.loans import LOANS_TABLE_SQL
+from loanlens.plans.loans import LOANS_COLUMNS, LOANS_TABLE_SQL
 
 
 def over_loans(select: str) -> str:
@@ -133,3 +133,6 @@ SELECT branch_code,
   count(closing_date) AS closing_units,
   coalesce(sum(loan_amount) FILTER (WHERE closing_date IS NOT NULL), 0)::DECIMAL(28,2) AS closed_volume
 FROM L WHERE branch_code IS NOT NULL GROUP BY branch_code""")
+
+COUNT_ALL_COLUMNS_SQL = over_loans(
+    "SELECT " + ", ".join(f"count({c}) AS {c}" for c in LOANS_COLUMNS) + " FROM L")
