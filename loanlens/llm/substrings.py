@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, functions as F
 from loanlens.llm.words import Words, slices
 
 WINDOW = 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+GROUP_BYTES = 4 << 20
 
 
 def packed(*columns: np.ndarray) -> bytes:
@@ -105,21 +106,18 @@ def part_of(docs: np.ndarray, parts: int) -> np.ndarray:
     return (docs ^ (docs >> np.int64(17))) % parts
 
 
-def remove_repeats(documents: DataFrame, window: int = WINDOW, ranges: int | None = None,
-                   parts: int | None = None) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = WINDOW, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Cut every word out that lies in a window of ``window`` words which also starts earlier.
 
     Takes (doc_id, text), returns (doc_id, n_words, n_removed, text), the kept
     words joined by one space. Windows are judged on the input, not on what is
     left. A null text has no words. Rows that repeat a doc_id and its text are
     one document; rows without a doc_id take no part and keep all their words.
-    ``ranges`` (hash ranges) and ``parts`` (groups of documents) default to
-    multiples of the number of shuffle partitions.
+    Hash ranges and groups of documents each stand for about ``group_bytes`` of
+    text, so that a task's memory doesn't depend on the size of the corpus.
     """
-    spark = documents.sparkSession
-    shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges, parts = ranges or max(256, 2 * shuffles), parts or 4 * shuffles
     own = documents.select("doc_id", "text")
+    ranges = parts = -(-(own.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // group_bytes)
     late = earlier_copies(own.filter("doc_id IS NOT NULL"), window, ranges, parts)
 
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:

@@ -41,10 +41,10 @@ def powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64, kept between calls."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        known = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+        known = np.full((n >> 20) + 1 << 20, base, dtype=np.uint64)
         known[0] = 1
         np.cumprod(known, out=known)
-        if n <= SLICE_BYTES + 1:
+        if n <= 3 * SLICE_BYTES:  # longer ones are rare
             _powers[base] = known
     return known[:n]
 

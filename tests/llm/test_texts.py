@@ -58,7 +58,7 @@ def test_tokens_fill_sequences_without_gaps(spark, documents, texts, nothing):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer, shared = Tokenizer.from_file(path), share(spark, path)
     pieces = packing.token_pieces(documents, shared, capacity=256, with_ids=True)
-    placed = packing.pack(pieces, capacity=256, group_rows=20).collect()
+    placed = packing.pack(pieces, capacity=256, group_rows=50).collect()
     whole = {doc: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for doc, text in texts.items()}
     by_sequence, seen = {}, Counter()
     for r in placed:
@@ -74,7 +74,8 @@ def test_tokens_fill_sequences_without_gaps(spark, documents, texts, nothing):
             assert offset == end
             end += length
         assert end <= 256
-    assert len(by_sequence) <= packing.fewest_bins(np.array([r["length"] for r in placed]), 256) + 1
+    together = packing.best_fit_decreasing(np.array([r["length"] for r in placed]), 256)[0].max() + 1
+    assert len(by_sequence) <= together + 1
     joined = packing.sequences(packing.pack(pieces, capacity=256)).collect()
     assert sum(len(r["ids"]) for r in joined) == 4 * sum(seen.values())
     assert packing.pack(packing.token_pieces(nothing, shared)).count() == 0
@@ -114,7 +115,7 @@ def test_repeated_passages_against_all_windows(documents, texts, nothing):
     for doc in sorted(words):
         for i in range(len(words[doc]) - 19):
             first.setdefault(tuple(words[doc][i:i + 20]), (doc, i))
-    got = {r["doc_id"]: r for r in substrings.digests(substrings.remove_repeats(documents, ranges=5, parts=3)).collect()}
+    got = {r["doc_id"]: r for r in substrings.digests(substrings.remove_repeats(documents, group_bytes=9000)).collect()}
     for doc, own in words.items():
         gone = {i + k for i in range(len(own) - 19) if first[tuple(own[i:i + 20])] != (doc, i) for k in range(20)}
         kept = " ".join(w for i, w in enumerate(own) if i not in gone)
