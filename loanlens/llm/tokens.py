@@ -15,7 +15,8 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_200_000
+JOINED = 100
 _NEAR_SPACE = re.compile(r"\s |\s$|^\s| \s")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -40,11 +41,22 @@ class WordCache:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.ids: dict[str, bytes] = {}  # of pieces that follow a space, that space included
+        self.bar = self.tokenizer.encode(" |", add_special_tokens=False).ids
 
     def merge(self, pieces: list[str]) -> list[bytes]:
         return [np.array(found.ids, dtype="<u4").tobytes()
                 for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    def add(self, pieces: list[str]) -> None:
+        """Cache pieces that follow a space. Many go into one call, told apart by the token of a bar between them."""
+        plain = [p for p in pieces if p and "|" not in p and not p[-1].isspace()] if len(self.bar) == 1 else []
+        other = list(set(pieces).difference(plain))
+        self.ids.update(zip(other, self.merge([" " + p for p in other])))
+        groups = [plain[lo:lo + JOINED] for lo in range(0, len(plain), JOINED)]
+        for group, body in zip(groups, self.merge([" " + " | ".join(group) for group in groups])):
+            edges = [-4, *(np.flatnonzero(np.frombuffer(body, dtype="<u4") == self.bar[0]) * 4).tolist(), len(body)]
+            self.ids.update(zip(group, [body[a + 4:b] for a, b in zip(edges, edges[1:])]))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
         cut = [_CUT.split(text) if _NEAR_SPACE.search(text) else text.split(" ") for text in (t or "" for t in texts)]
@@ -52,8 +64,7 @@ class WordCache:
         seen = set().union(*cut)
         if len(self.ids) > CACHED_WORDS:
             self.ids = {word: ids for word, ids in self.ids.items() if word in seen}
-        new = list(seen.difference(self.ids))
-        self.ids.update(zip(new, self.merge([" " + word for word in new])))
+        self.add(list(seen.difference(self.ids)))
         return [head + b"".join(map(self.ids.__getitem__, pieces)) for head, pieces in zip(heads, cut)]
 
 
