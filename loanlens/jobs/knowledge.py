@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanlens.plans import glossary
-from loanlens.session import new_location
-from loanlens.sources.knowledge import ENTRY_COLUMNS, knowledge_categories, knowledge_entries
+from loanlens.session import materialize, new_location
+from loanlens.sources.knowledge import ENTRY_COLUMNS, knowledge_categories, knowledge_entries, write_quarantine
 from loanlens.sources.tables import read_table
 
 
@@ -15,6 +15,12 @@ def entries(spark: SparkSession, root: str) -> DataFrame:
     return knowledge_entries(read_table(spark, root, "knowledge_files")).select(*ENTRY_COLUMNS)
 
 
+def load_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Write the knowledge entries as a table, and the ids of snapshots with bad bodies to a quarantine table."""
+    write_quarantine(read_table(spark, root, "knowledge_files"), new_location(spark, "knowledge_quarantine"))
+    return materialize(entries(spark, root), "knowledge_entries")
+
+
 def _stored(spark: SparkSession, root: str) -> DataFrame:
     return entries(spark, root).filter(F.col("file_name") == glossary.GLOSSARY_FILE)
 
@@ -26,7 +32,8 @@ def _fresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def branch_glossary(spark: SparkSession, root: str) -> DataFrame:
-    """The stored branch glossary merged with fresh entries from the organisation tables."""
+    """The stored branch glossary merged with fresh entries, after writing it as a new snapshot."""
+    branch_glossary_snapshot(spark, root)
     return glossary.merge_glossary(_stored(spark, root), _fresh(spark, root))
 
 

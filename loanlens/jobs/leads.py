@@ -9,6 +9,7 @@ from loanlens.operators.joins import join_views
 from loanlens.plans import attribution
 from loanlens.plans.leads import leads_table
 from loanlens.plans.loans import PROFIT_COLUMNS, loans_table
+from loanlens.session import materialize
 from loanlens.sources.tables import read_table
 
 
@@ -19,6 +20,11 @@ def leads(spark: SparkSession, root: str) -> DataFrame:
                        read_table(spark, root, "lead_owners"))
 
 
+def write_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Write the reporting leads table to the shared folder and return what was written."""
+    return materialize(leads(spark, root), "leads_table")
+
+
 def _loans(spark: SparkSession, root: str, keep=()) -> DataFrame:
     return loans_table(read_table(spark, root, "loan_files"), keep=tuple(keep))
 

@@ -16,6 +16,7 @@ from loanlens.operators import aggregate as agg
 from loanlens.operators import derive, filters, ordering
 from loanlens.plans import reports
 from loanlens.plans.loans import LOANS_COLUMNS, loans_table
+from loanlens.session import materialize
 from loanlens.sources.tables import read_table
 
 
@@ -24,6 +25,11 @@ def loans(spark: SparkSession, root: str) -> DataFrame:
     return loans_table(read_table(spark, root, "loan_files"))
 
 
+def write_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Write the reporting loans table to the shared folder and return what was written."""
+    return materialize(loans(spark, root), "loans_table")
+
+
 def closed_units(spark: SparkSession, root: str, start: str = "2024-01-01",
                  end: str = "2024-12-31") -> DataFrame:
     """Closed units and volume per branch for closings in a date range, ranked by volume."""

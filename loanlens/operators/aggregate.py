@@ -10,7 +10,7 @@ shuffle on the group keys, so a hot key costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.literals import column_type
@@ -100,39 +100,27 @@ def count_rows(df: DataFrame, **conditions: Column) -> DataFrame:
     return df.agg(*exprs)
 
 
-def exact_median(df: DataFrame, keys: list[str] | str, value: str, out: str | None = None,
-                 partitions: int | None = None) -> DataFrame:
+def exact_median(df: DataFrame, keys: list[str] | str, value: str, out: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values), null for no values.
 
-    No group is gathered into one task, however large: the values are range
-    partitioned on (group, value), each group's values are counted per
-    partition, prefix sums over that small table locate the partitions holding
-    the middle ranks, and only those partitions rank their rows. One row per
-    group of ``df`` with a non-null key.
+    A quantile sketch per group gives two values between which the middle ones
+    lie. Values below them are only counted; those between are counted by value,
+    and the middle ranks are found in these counts. One row per group of ``df``
+    with a non-null key.
     """
-    from pyspark.sql import Window
-
-    from loanlens.session import fan_out_partitions
-
     keys = [keys] if isinstance(keys, str) else list(keys)
     out = out or value
-    spark = df.sparkSession
-    parts = partitions or fan_out_partitions(spark)
-    keyed = df.dropna(subset=keys)
-    sizes = keyed.groupBy(*keys).agg(F.count(F.col(value)).alias("_n"))
-    ranged = (keyed.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-              .repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()))
-    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    lo, hi = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
-    blocks = (counts.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-              .join(sizes, keys)
-              .filter(((lo >= F.col("_start")) & (lo < F.col("_start") + F.col("_c")))
-                      | ((hi >= F.col("_start")) & (hi < F.col("_start") + F.col("_c"))))
-              .select("_pid", *keys, "_start", "_n"))
-    local = Window.partitionBy("_pid", *keys).orderBy("_v")
-    picked = (ranged.join(blocks, ["_pid", *keys])
-              .withColumn("_r", F.col("_start") + F.row_number().over(local) - 1)
-              .filter((F.col("_r") == lo) | (F.col("_r") == hi)))
-    medians = picked.groupBy(*keys).agg(F.avg("_v").cast("double").alias(out))
-    return sizes.join(medians, keys, "left").select(*keys, out)
+    keyed = df.dropna(subset=keys).select(*keys, F.col(value).alias("_v"))
+    near = keyed.groupBy(*keys).agg(F.count("_v").alias("_n"), F.percentile_approx("_v", [0.49, 0.51], 10000).alias("_near"))
+    ranged = keyed.filter(F.col("_v").isNotNull()).join(near, keys)
+    low, high = F.col("_near")[0], F.col("_near")[1]
+    # all values below the range share one entry, which no middle rank falls on
+    counts = (ranged.filter(F.col("_v") <= high)
+              .groupBy(*keys, "_n", F.when(F.col("_v") >= low, F.col("_v")).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    upto = F.sum("_c").over(Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first())
+                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first, second = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    holds = lambda rank: F.max(F.when((F.col("_upto") >= rank) & (F.col("_upto") - F.col("_c") < rank), F.col("_v")))
+    medians = (counts.withColumn("_upto", upto).groupBy(*keys)
+               .agg(((holds(first) + holds(second)) / 2).cast("double").alias(out)))
+    return near.select(*keys).join(medians, keys, "left")

@@ -24,7 +24,7 @@ def _is_date(t: T.DataType) -> bool:
 def _combine(a: Column, b: Column, ta: T.DataType, tb: T.DataType, operator: str) -> Column:
     if operator in COMPARISONS:
         if operator == "!=":
-            return F.coalesce(a != b, (a.isNull() != b.isNull()))
+            return F.coalesce(a != b, F.lit(True))
         cmp = {"==": a == b, ">": a > b, "<": a < b, ">=": a >= b, "<=": a <= b}[operator]
         return F.coalesce(cmp, F.lit(False))
     if operator not in ARITHMETIC:

@@ -24,8 +24,10 @@ _TOKEN = re.compile(r"\w+", re.UNICODE)
 class HashingEncoder:
     """Deterministic stand-in sentence encoder: signed feature hashing of words.
 
-    Lowercased word tokens (at most ``max_tokens``) are hashed with CRC-32 into
-    ``dim`` buckets with a hash-derived sign; the sum is scaled to unit length.
+    Lowercased word tokens are hashed with CRC-32 into ``dim`` buckets with a
+    hash-derived sign; the sum is scaled to unit length. A text of more than
+    ``max_tokens`` tokens is encoded in consecutive pieces, whose vectors are
+    averaged by their numbers of tokens.
     It needs no model files, gives identical vectors on every machine, and
     places texts sharing words close together.
     """
@@ -39,12 +41,16 @@ class HashingEncoder:
 
         out = np.zeros((len(texts), self.dim), dtype=np.float32)
         for row, text in enumerate(texts):
-            for tok in _TOKEN.findall((text or "").lower())[: self.max_tokens]:
-                h = zlib.crc32(tok.encode("utf-8"))
-                out[row, h % self.dim] += 1.0 if (h >> 16) & 1 else -1.0
-            length = float(np.linalg.norm(out[row]))
-            if length > 0:
-                out[row] /= length
+            tokens = _TOKEN.findall((text or "").lower())
+            for start in range(0, len(tokens), self.max_tokens):
+                piece = tokens[start:start + self.max_tokens]
+                vector = np.zeros(self.dim, dtype=np.float32)
+                for tok in piece:
+                    h = zlib.crc32(tok.encode("utf-8"))
+                    vector[h % self.dim] += 1.0 if (h >> 16) & 1 else -1.0
+                length = float(np.linalg.norm(vector))
+                if length > 0:
+                    out[row] += vector / length * (len(piece) / len(tokens))
         return out
 
 

@@ -42,7 +42,7 @@ def leads_table(lead_records: DataFrame, lead_sources: DataFrame, lead_owners: D
     left joins, so a lead whose source or owner is unknown keeps null names. The
     two dimension tables are broadcast only after their row counts are checked.
     """
-    start = F.lit(dt.datetime(since_year, 1, 1)).cast("timestamp")
+    start = F.lit(dt.datetime(since_year, 1, 1)).cast("timestamp_ntz")
     leads = lead_records.filter(F.col("created_at") >= start).dropDuplicates(["lead_id"])
     sources = broadcast_if_small(
         lead_sources.select(F.col("source_id").alias("_source_id"),

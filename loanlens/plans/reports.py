@@ -106,22 +106,11 @@ def approx_median_amount(loans: DataFrame, by: str = "branch_code",
                  .alias("approx_median")))
 
 
-def approx_distinct_officers(loans: DataFrame, by: str = "branch_code", rsd: float = 0.01,
-                             exact_below: int = 1000) -> DataFrame:
+def approx_distinct_officers(loans: DataFrame, by: str = "branch_code") -> DataFrame:
     """Approximate count of distinct loan officers per branch.
 
-    A HyperLogLog++ sketch per branch gives the estimate. Where the estimate
-    is at most ``exact_below``, a register collision could still be a large
-    relative error, so those branches are counted exactly: their distinct
-    (branch, officer) pairs are aggregated in two levels, which never gathers a
-    branch into one task. Larger branches keep the sketch, whose relative error
-    there is about ``rsd``.
+    One mergeable sketch per branch, whose relative error is about 1 %.
     """
-    keyed = loans.dropna(subset=[by])
-    est = keyed.groupBy(by).agg(F.approx_count_distinct("loan_officer", rsd).alias("est"))
-    small = est.filter(F.col("est") <= exact_below).select(by)
-    exact = (keyed.select(by, "loan_officer").dropna().join(small, by, "left_semi")
-             .dropDuplicates([by, "loan_officer"])
-             .groupBy(by).agg(F.count(F.lit(1)).alias("exact")))
-    officers = F.when(F.col("est") <= exact_below, F.coalesce("exact", F.lit(0))).otherwise(F.col("est"))
-    return est.join(exact, by, "left").select(by, officers.cast("bigint").alias("officers"))
+    officers = F.hll_sketch_estimate(F.hll_sketch_agg("loan_officer", 14))
+    return (loans.dropna(subset=[by]).groupBy(by)
+            .agg(F.coalesce(officers, F.lit(0)).cast("bigint").alias("officers")))

@@ -40,7 +40,9 @@ def parsed_body(body: Column) -> Column:
     A body that is not valid JSON, not an object, or holds a value that is not
     an object gives null.
     """
-    m = F.from_json(body, BODY)
+    # as the one element of an array, so that text after the object isn't ignored
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(BODY), {"allowSingleQuotes": "false"})
+    m = F.when(F.size(parsed) == 1, parsed[0])
     ok = m.isNotNull() & F.forall(F.map_values(m), lambda v: v.isNotNull())
     return F.when(ok, m)
 

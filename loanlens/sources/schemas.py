@@ -2,7 +2,8 @@
 
 Jobs read sources with these schemas rather than inferring them, so a type
 drift in an upstream extract fails loudly instead of changing results.
-Timestamps are UTC wall-clock values; money arrives as double and is converted
+Timestamps of loans and leads are wall-clock values without a zone, so that
+their dates don't depend on the session's time zone; money arrives as double and is converted
 to decimals by the jobs that do arithmetic on it.
 """
 
@@ -11,6 +12,8 @@ from pyspark.sql import types as T
 _S, _D, _L, _I, _TS, _B = (T.StringType(), T.DoubleType(), T.LongType(),
                            T.IntegerType(), T.TimestampType(), T.BooleanType())
 
+_WALL = T.TimestampNTZType()
+
 
 def _struct(*fields):
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
@@ -18,8 +21,8 @@ def _struct(*fields):
 
 LOAN_FILES = _struct(
     ("loan_number", _S), ("branch_code", _S), ("loan_officer", _S), ("loan_amount", _D),
-    ("file_started_at", _TS), ("pre_approval_printed_at", _TS), ("application_taken_at", _TS),
-    ("lock_at", _TS), ("closing_completed_at", _TS), ("credit_score", _L), ("dti", _D),
+    ("file_started_at", _WALL), ("pre_approval_printed_at", _WALL), ("application_taken_at", _WALL),
+    ("lock_at", _WALL), ("closing_completed_at", _WALL), ("credit_score", _L), ("dti", _D),
     ("ltv", _D), ("last_completed_milestone", _S), ("underwriter_name", _S),
     ("loan_processor", _S), ("buyers_agent_name", _S), ("sellers_agent_name", _S),
     ("subject_property_street", _S), ("subject_property_state", _S),
@@ -27,18 +30,18 @@ LOAN_FILES = _struct(
     ("subject_property_purchase_price", _D), ("subject_property_appraised_value", _D),
     ("down_payment", _D), ("intended_property_use", _S), ("lien_position", _S),
     ("loan_program", _S), ("loan_program_type", _S), ("loan_term", _L), ("loan_type", _S),
-    ("rate_type", _S), ("loan_purpose", _S), ("note_rate", _D), ("denied_at", _TS),
+    ("rate_type", _S), ("loan_purpose", _S), ("note_rate", _D), ("denied_at", _WALL),
     ("lead_detail", _S), ("outside_lead_source", _S), ("self_employed", _S),
-    ("rate_lock_expires_at", _TS), ("annual_income", _D), ("monthly_debts", _D),
-    ("greenlight_approved_at", _TS), ("referral_name", _S), ("primary_account_id", _S),
+    ("rate_lock_expires_at", _WALL), ("annual_income", _D), ("monthly_debts", _D),
+    ("greenlight_approved_at", _WALL), ("referral_name", _S), ("primary_account_id", _S),
     ("channel", _S), ("front_bps_company", _D), ("front_bps_branch", _D),
     ("hedge_spread", _D), ("loan_level_revenue", _D), ("loan_level_expenses", _D),
-    ("commission_expenses", _D), ("total_profit", _D), ("extracted_at", _TS),
+    ("commission_expenses", _D), ("total_profit", _D), ("extracted_at", _WALL),
 )
 
 LEAD_RECORDS = _struct(
     ("lead_id", _S), ("cost", _D), ("blend_application_id", _S), ("lead_source_id", _S),
-    ("created_at", _TS), ("owner_id", _S), ("currently_renting", _I),
+    ("created_at", _WALL), ("owner_id", _S), ("currently_renting", _I),
     ("desired_loan_amount", _D), ("desired_rate", _D), ("desired_loan_term", _L),
     ("desired_rate_type", _S), ("down_payment", _D), ("dti", _D), ("dti_decision", _L),
     ("existing_mortgage_balance", _D), ("existing_mortgage_monthly_payment", _D),

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime
 import decimal
 import math
+import os
+
+import duckdb
 
 
 def norm(v):
@@ -34,3 +37,13 @@ def assert_same_rows(spark_rows, duck_rows):
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
     diffs = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:2]}"
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every table under ``root`` registered as a view."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in os.listdir(root):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{os.path.join(root, f)}'")
+    return con

@@ -10,7 +10,6 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -41,13 +40,3 @@ def spark():
 def scratch() -> str:
     """A fresh folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="loanlens-test-")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table under ``root`` registered as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in os.listdir(root):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{os.path.join(root, f)}'")
-    return con

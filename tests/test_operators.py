@@ -242,7 +242,7 @@ def test_exact_median_with_a_hot_group(spark, seed):
     rows = [(g, None if rng.random() < 0.05 else float(v)) for g, v in zip(groups, values)]
     rows += [("empty", None), (None, 1.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["v"] for r in agg.exact_median(df, "g", "v", partitions=13).collect()}
+    got = {r["g"]: r["v"] for r in agg.exact_median(df, "g", "v").collect()}
     want = {}
     for g, v in rows:
         if g is not None:
