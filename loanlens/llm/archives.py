@@ -195,7 +195,7 @@ def read_warc(files: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    return files.repartition("path").mapInArrow(read, "key bigint, record_type string, url string, date string, payload binary, "
+    return files.repartition(max(1, files.count()), "path").mapInArrow(read, "key bigint, record_type string, url string, date string, payload binary, "
                                                       "payload_digest string, payload_bytes bigint, refers_to bigint")
 
 

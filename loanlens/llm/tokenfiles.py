@@ -158,7 +158,7 @@ def read_token_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     # one row per file, so the running sum over files is small
     before = Window.orderBy("first_doc_id", "path").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
-    return placed.repartition("path").mapInArrow(read, "doc_id bigint, start bigint, ids binary")
+    return placed.repartition(max(1, files.count()), "path").mapInArrow(read, "doc_id bigint, start bigint, ids binary")
 
 
 def token_rows(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
