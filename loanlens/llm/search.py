@@ -3,8 +3,8 @@
 The distances from every vector to a set of pivots are kept beside it. By the
 triangle inequality the largest difference of two vectors' distances to a pivot
 is a lower bound on the distance between them, and so an upper bound on their
-inner product. Candidates are evaluated in the order of these bounds, until no
-other can enter the result.
+inner product. Candidates with the same nearest pivot share a bound. They are
+evaluated in the order of these bounds, until no other can enter the result.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ PIVOTS = 24
 PIVOT_SAMPLE = 2048
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
+GROUP_ROWS = 128
 
 
 def grid_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
@@ -46,7 +47,9 @@ def blocks(vectors: DataFrame, rows: int, pivots: np.ndarray) -> DataFrame:
         found = np.stack(table.column("vector").to_numpy())
         away = np.sqrt(((found[:, None, :] - pivots[None]) ** 2).sum(axis=2)) if len(found) * pivots.size < 1 << 24 else np.stack(
             [np.sqrt(((found - p) ** 2).sum(axis=1)) for p in pivots], axis=1)
-        return pa.table({"block": [key[0].as_py()], "ids": [table.column("vec_id").to_numpy().tobytes()],
+        order = np.lexsort((away.min(axis=1), away.argmin(axis=1)))  # neighbours share their nearest pivot
+        found, away = found[order], away[order]
+        return pa.table({"block": [key[0].as_py()], "ids": [table.column("vec_id").to_numpy()[order].tobytes()],
                          "vectors": [found.tobytes()], "distances": [away.tobytes()]})
 
     return (vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n)))
@@ -54,20 +57,28 @@ def blocks(vectors: DataFrame, rows: int, pivots: np.ndarray) -> DataFrame:
 
 
 def best_in_block(query: np.ndarray, near: np.ndarray, query_id: int, ids: np.ndarray, vectors: np.ndarray,
-                  squares: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the best ``k`` candidates of one block, ties to the smaller id."""
-    apart = np.abs(distances - near).max(axis=1)
+                  groups: tuple[np.ndarray, ...], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the best ``k`` candidates of one block, ties to the smaller id.
+
+    ``groups`` holds for each run of ``GROUP_ROWS`` candidates the least and the
+    greatest distance to each pivot, and the greatest squared length.
+    """
+    least, greatest, squares = groups
+    apart = np.maximum(np.maximum(near - greatest, least - near).max(axis=1), 0)
     # a little slack, so that rounding never rules out a tie
     bound = (query @ query + squares - apart ** 2) / 2 + 1e-6 * (1 + squares)
-    order = np.argsort(-bound, kind="stable")
-    best_ids, best = np.zeros(0, dtype=np.int64), np.zeros(0)
-    lo, step = 0, 512
-    while lo < len(order) and (len(best) < k or bound[order[lo]] >= best[-1]):
-        part = order[lo:lo + step]
-        part = part[ids[part] != query_id]
-        best_ids, best = np.concatenate([best_ids, ids[part]]), np.concatenate([best, vectors[part] @ query])
-        top = np.lexsort((best_ids, -best))[:k]
-        best_ids, best, lo, step = best_ids[top], best[top], lo + step, 2 * step
+    best_ids, best, floor = np.zeros(0, dtype=np.int64), np.zeros(0), -np.inf
+    for group in np.argsort(-bound, kind="stable").tolist():
+        if bound[group] < floor:
+            break
+        part = slice(group * GROUP_ROWS, (group + 1) * GROUP_ROWS)
+        scores = vectors[part] @ query
+        good = np.flatnonzero((scores >= floor) & (ids[part] != query_id))
+        if len(good):
+            best_ids, best = np.concatenate([best_ids, ids[part][good]]), np.concatenate([best, scores[good]])
+            top = np.lexsort((best_ids, -best))[:k]
+            best_ids, best = best_ids[top], best[top]
+            floor = best[-1] if len(best) == k else -np.inf
     return best_ids, best
 
 
@@ -94,8 +105,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, n_pivots: int = PIV
             ids, query_ids = np.frombuffer(row["ids"], dtype=np.int64), np.frombuffer(row["q_ids"], dtype=np.int64)
             vectors, asked_for = load("vectors", width), load("q_vectors", width)
             distances, near = load("distances", len(pivots)), load("q_distances", len(pivots))
-            squares = (vectors ** 2).sum(axis=1)
-            found = [best_in_block(q, d, i, ids, vectors, squares, distances, k) for q, d, i in zip(asked_for, near, query_ids.tolist())]
+            starts = np.arange(0, len(ids), GROUP_ROWS)
+            groups = (np.minimum.reduceat(distances, starts), np.maximum.reduceat(distances, starts),
+                      np.maximum.reduceat((vectors ** 2).sum(axis=1), starts))
+            found = [best_in_block(q, d, i, ids, vectors, groups, k) for q, d, i in zip(asked_for, near, query_ids.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(query_ids, [len(f[0]) for f in found])), pa.array(np.concatenate([f[0] for f in found])),
                  pa.array(np.concatenate([f[1] for f in found]).astype(np.int64))], names=["query_id", "vec_id", "score"])
