@@ -63,6 +63,9 @@ def test_encoder_is_deterministic_and_unit_length(spark):
     assert np.linalg.norm(out[0]) == pytest.approx(1.0, abs=1e-6) and np.allclose(out[2], 0.0)
 
 
-def test_encoder_keeps_at_most_max_tokens():
-    enc = HashingEncoder(max_tokens=3)
-    assert np.allclose(enc(["a b c d e"]), enc(["a b c"]))
+def test_encoder_reads_long_texts_in_pieces():
+    encode = HashingEncoder(dim=32, max_tokens=3)
+    whole, first, rest = encode(["a b c d e", "a b c", "d e"])
+    assert np.allclose(whole, 0.6 * first + 0.4 * rest, atol=1e-6)
+    long = [" ".join(["word"] * 599 + [last]) for last in ("one", "two")]
+    assert not np.allclose(*HashingEncoder()(long))
