@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanlens.plans import glossary
 from loanlens.session import materialize, new_location
-from loanlens.sources.knowledge import ENTRY_COLUMNS, knowledge_categories, knowledge_entries, write_quarantine
+from loanlens.sources.knowledge import ENTRY_COLUMNS, knowledge_categories, knowledge_entries, quarantine_report, write_quarantine
 from loanlens.sources.tables import read_table
 
 
@@ -21,6 +21,11 @@ def load_entries(spark: SparkSession, root: str) -> DataFrame:
     return materialize(entries(spark, root), "knowledge_entries")
 
 
+def quarantined(spark: SparkSession, root: str) -> DataFrame:
+    """Current knowledge-file snapshots that can't be loaded, each with the reason."""
+    return quarantine_report(read_table(spark, root, "knowledge_files"))
+
+
 def _stored(spark: SparkSession, root: str) -> DataFrame:
     return entries(spark, root).filter(F.col("file_name") == glossary.GLOSSARY_FILE)
 

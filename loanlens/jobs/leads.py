@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanlens.operators.joins import join_views
-from loanlens.plans import attribution
+from loanlens.plans import attribution, reports
 from loanlens.plans.leads import leads_table
 from loanlens.plans.loans import PROFIT_COLUMNS, loans_table
 from loanlens.session import materialize
+from loanlens.sources.dictionary import LEADS_DICTIONARY, LOANS_DICTIONARY, column_profile, conform
 from loanlens.sources.tables import read_table
 
 
@@ -61,8 +62,35 @@ def attribution_rollup(spark: SparkSession, root: str) -> DataFrame:
     """One row per lead with its attributed loans rolled up."""
     return attribution.lead_attribution(
         leads(spark, root), read_table(spark, root, "borrower_accounts"),
-        _loans(spark, root, keep=PROFIT_COLUMNS),
-        max_columns=("loan_amount", "credit_score", "closing_date", "note_rate"))
+        _loans(spark, root, keep=PROFIT_COLUMNS))
+
+
+def funnel_of_branch_users(spark: SparkSession, root: str) -> DataFrame:
+    """For every branch, the funnel by lead source that its users see."""
+    return attribution.branch_user_funnel(leads(spark, root), read_table(spark, root, "borrower_accounts"),
+                                          _loans(spark, root, keep=PROFIT_COLUMNS))
+
+
+def source_payback(spark: SparkSession, root: str) -> DataFrame:
+    """Lead sources ranked by profit net of their cost."""
+    return attribution.lead_source_payback(funnel_by_source(spark, root))
+
+
+def rows_hidden_by_scoping(spark: SparkSession, root: str) -> DataFrame:
+    """Loans and leads whose branch code names no division, so that no branch's users see them."""
+    return reports.hidden_rows({"loans": _loans(spark, root), "leads": leads(spark, root)}, read_table(spark, root, "divisions"))
+
+
+def conformed_leads(spark: SparkSession, root: str) -> DataFrame:
+    """The leads table cast to the dictionary's declared types, with column metadata."""
+    return conform(leads(spark, root), LEADS_DICTIONARY)
+
+
+def profiled_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Type, meaning, filled rows and range of every column of the loans and leads tables."""
+    profiles = [column_profile(table, dictionary).select(F.lit(name).alias("dataset"), "*") for name, table, dictionary in (
+        ("loans", _loans(spark, root), LOANS_DICTIONARY), ("leads", leads(spark, root), LEADS_DICTIONARY))]
+    return profiles[0].unionByName(profiles[1])
 
 
 def loans_to_accounts(how: str):

@@ -41,8 +41,11 @@ WHERE lead_id NOT IN (
   WHERE a.attributed_lead_id IS NOT NULL)""")
 
 
-def funnel_sql(key: str) -> str:
-    """The conversion funnel grouped by the lead column ``key``."""
+def funnel_sql(*keys: str, same_branch: bool = False) -> str:
+    """The conversion funnel grouped by lead columns; ``same_branch`` leaves out loans of other branches."""
+    key, of_leads, of_totals = (", ".join(prefix + k for k in keys) for prefix in ("", "E.", "t."))
+    set_keys = " AND ".join(f"E.{k} IS NOT NULL" for k in keys)
+    only = " AND L.branch_code = E.branch_code" if same_branch else ""
     m = ""
     for name, date_col, vol in (("pre_approval", "pre_approval_date", "pre_approval_volume"),
                                 ("greenlight_approval", "greenlight_approval_date",
@@ -59,17 +62,17 @@ def funnel_sql(key: str) -> str:
     return over_tables(f"""
 , lead_totals AS (
   SELECT {key}, count(*) AS lead_units, coalesce(sum(lead_cost), 0)::DECIMAL(28,2) AS lead_cost
-  FROM E WHERE {key} IS NOT NULL GROUP BY {key}),
+  FROM E WHERE {set_keys} GROUP BY {key}),
 pairs AS (
-  SELECT E.{key}, L.* EXCLUDE (branch_code)
+  SELECT {of_leads}, L.* EXCLUDE (branch_code)
   FROM E JOIN borrower_accounts a ON E.lead_id = a.attributed_lead_id
-  JOIN L ON a.account_id = L.primary_account_id WHERE E.{key} IS NOT NULL),
+  JOIN L ON a.account_id = L.primary_account_id WHERE {set_keys}{only}),
 pair_totals AS (
   SELECT {key}, count(*) AS started_units,
   coalesce(sum(loan_amount), 0)::DECIMAL(28,2) AS started_volume,
 {m}{sums}
   FROM pairs GROUP BY {key})
-SELECT t.{key}, t.lead_units, t.lead_cost, p.started_units, p.started_volume,
+SELECT {of_totals}, t.lead_units, t.lead_cost, p.started_units, p.started_volume,
   p.pre_approval_units, p.pre_approval_volume, p.greenlight_approval_units,
   p.greenlight_approval_volume, p.application_units, p.application_volume, p.lock_units,
   p.lock_volume, p.closing_units, p.closed_volume, p.front_end_net, p.back_end_net,
@@ -77,3 +80,21 @@ SELECT t.{key}, t.lead_units, t.lead_cost, p.started_units, p.started_volume,
   (p.total_profit + t.lead_cost)::DECIMAL(28,2) AS total_profit
 FROM lead_totals t LEFT JOIN pair_totals p USING ({key})""").replace(
         "\n, lead_totals", ", lead_totals", 1)
+
+
+BRANCH_USER_FUNNEL_SQL = funnel_sql("branch_code", "lead_source_name", same_branch=True)
+
+SOURCE_PAYBACK_SQL = f"""
+SELECT *,
+  -- whole cents, as a double can't hold a half cent exactly
+  CASE WHEN closing_units > 0 THEN -sign(lead_cost) * 0.01::DECIMAL(3,2)
+    * (((200 * abs(lead_cost))::BIGINT + closing_units) // (2 * closing_units)) END::DECIMAL(28,2) AS cost_per_closed_unit,
+  row_number() OVER (ORDER BY total_profit DESC NULLS LAST, lead_source_name)::INTEGER AS rank
+FROM ({funnel_sql("lead_source_name")})"""
+
+HIDDEN_ROWS_SQL = over_tables("""
+SELECT r.dataset, r.branch_code, count(*) AS hidden_rows,
+  (SELECT min(division_name) FROM divisions WHERE lower(trim(division_name)) = lower(trim(r.branch_code))) AS likely_branch
+FROM (SELECT 'loans' AS dataset, branch_code FROM L UNION ALL SELECT 'leads', branch_code FROM E) r
+WHERE NOT EXISTS (SELECT 1 FROM divisions d WHERE d.division_name = r.branch_code)
+GROUP BY r.dataset, r.branch_code""")

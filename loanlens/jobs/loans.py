@@ -234,3 +234,14 @@ def described_view(spark: SparkSession, root: str) -> DataFrame:
         loans(spark, root).select("loan_number", "branch_code", "loan_amount", "annual_income"),
         "loan_amount", "annual_income", "/", "loan_to_income")
     return describe_view(spark, view, LOANS_DICTIONARY)
+
+
+def cycle_times(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and median days from a loan's start to each milestone, per branch."""
+    return reports.milestone_cycle_times(loans(spark, root))
+
+
+def officer_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Each loan officer's loans, volumes, latest closing and first branch."""
+    functions = {"loan_number": "count", "loan_amount": "sum", "closed_volume": "sum", "closing_date": "max", "branch_code": "first"}
+    return agg.aggregate_per_column(loans(spark, root), "loan_officer", functions, order=["started_date", "loan_number"])

@@ -136,3 +136,18 @@ FROM L WHERE branch_code IS NOT NULL GROUP BY branch_code""")
 
 COUNT_ALL_COLUMNS_SQL = over_loans(
     "SELECT " + ", ".join(f"count({c}) AS {c}" for c in LOANS_COLUMNS) + " FROM L")
+
+CYCLE_TIMES_SQL = over_loans("""
+SELECT branch_code, milestone, count(*) AS units, avg(days) AS mean_days, median(days)::DOUBLE AS median_days
+FROM (SELECT branch_code, unnest(['pre_approval', 'greenlight_approval', 'application', 'lock', 'closing']) AS milestone,
+        unnest([pre_approval_date - started_date, greenlight_approval_date - started_date,
+                application_date - started_date, lock_date - started_date, closing_date - started_date]) AS days FROM L)
+WHERE branch_code IS NOT NULL AND days IS NOT NULL GROUP BY branch_code, milestone
+""")
+
+OFFICER_SCORECARD_SQL = over_loans("""
+SELECT loan_officer, count(loan_number) AS loan_number, coalesce(sum(loan_amount), 0)::DECIMAL(28,2) AS loan_amount,
+  coalesce(sum(closed_volume), 0)::DECIMAL(28,2) AS closed_volume, max(closing_date) AS closing_date,
+  first(branch_code ORDER BY started_date, loan_number) FILTER (WHERE branch_code IS NOT NULL) AS branch_code
+FROM L WHERE loan_officer IS NOT NULL GROUP BY loan_officer
+""")

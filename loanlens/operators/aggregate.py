@@ -69,6 +69,26 @@ def aggregate_group(df: DataFrame, groupby: list[str] | str, columns: list[str]
                                     for c in cols])
 
 
+def aggregate_per_column(df: DataFrame, groupby: list[str] | str, functions: dict[str, str],
+                         order: list[str] | None = None) -> DataFrame:
+    """Group with a function of its own for each column: ``{"loan_amount": "sum", ...}``.
+
+    Besides the usual functions there is ``first``: the non-null value of the
+    row that comes first by the ``order`` columns.
+    """
+    keys = [groupby] if isinstance(groupby, str) else list(groupby)
+    if "first" in functions.values() and not order:
+        raise ValueError("'first' needs columns to order by")
+
+    def one(column: str, function: str) -> Column:
+        dtype = column_type(df, column)
+        if function == "first":
+            return F.min_by(column, F.when(F.col(column).isNotNull(), F.struct(*order))).alias(column)
+        return aggregate_expr(column, function, dtype)
+
+    return df.dropna(subset=keys).groupBy(*keys).agg(*[one(c, f) for c, f in functions.items()])
+
+
 def _numeric(t: T.DataType) -> bool:
     return isinstance(t, (T.NumericType, T.BooleanType))
 

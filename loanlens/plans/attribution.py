@@ -9,7 +9,7 @@ lead costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import DecimalType
 
 from loanlens.plans.reports import MILESTONES
@@ -83,7 +83,8 @@ def _resum(names: list[str]) -> list[Column]:
 
 
 def conversion_funnel(leads: DataFrame, accounts: DataFrame, loans: DataFrame,
-                      by: str = "branch_code", fill_zero: bool = False) -> DataFrame:
+                      by: str | tuple[str, ...] = "branch_code", fill_zero: bool = False,
+                      within: tuple[str, ...] = ()) -> DataFrame:
     """Lead-to-loan funnel per group of leads.
 
     ``lead_units`` and ``lead_cost`` count each lead once. Loan measures sum
@@ -91,23 +92,26 @@ def conversion_funnel(leads: DataFrame, accounts: DataFrame, loans: DataFrame,
     net income and profit columns; ``total_profit`` adds the (negative) lead
     cost. A group without pairs has null loan measures unless ``fill_zero``.
     ``loans`` must carry the profit columns (see ``loans_table(keep=...)``).
+    A loan counts for a lead only where both have the same value in each of the
+    ``within`` columns.
     """
     names = _measure_names()
+    by = [by] if isinstance(by, str) else list(by)
     per_account = (_keyed(loans, "primary_account_id")
-                   .select(F.col("primary_account_id").alias("account_id"), *_pair_measures())
-                   .groupBy("account_id").agg(*_resum(names)))
+                   .select(F.col("primary_account_id").alias("account_id"), *within, *_pair_measures())
+                   .groupBy("account_id", *within).agg(*_resum(names)))
     acc = _keyed(accounts.select("account_id", "attributed_lead_id"), "attributed_lead_id")
     per_lead = (per_account.join(acc, "account_id")
-                .groupBy(F.col("attributed_lead_id").alias("lead_id")).agg(*_resum(names)))
-    keyed_leads = leads.filter(F.col(by).isNotNull())
-    per_group_pairs = (per_lead.join(keyed_leads.select("lead_id", by), "lead_id")
-                       .groupBy(by).agg(*_resum(names)))
-    lead_totals = keyed_leads.groupBy(by).agg(
+                .groupBy(F.col("attributed_lead_id").alias("lead_id"), *within).agg(*_resum(names)))
+    keyed_leads = leads.dropna(subset=by)
+    per_group_pairs = (per_lead.join(keyed_leads.select("lead_id", *dict.fromkeys([*by, *within])), ["lead_id", *within])
+                       .groupBy(*by).agg(*_resum(names)))
+    lead_totals = keyed_leads.groupBy(*by).agg(
         F.count(F.lit(1)).alias("lead_units"),
         F.coalesce(F.sum("lead_cost"), F.lit(0)).cast(SUM_TYPE).alias("lead_cost"))
     joined = lead_totals.join(per_group_pairs, by, "left")
     has_pairs = F.col("started_units").isNotNull()
-    out = [F.col(by), F.col("lead_units"), F.col("lead_cost")]
+    out = [*map(F.col, by), F.col("lead_units"), F.col("lead_cost")]
     for n in names:
         if n.endswith("_units"):
             value = F.col(n).cast("bigint")
@@ -121,24 +125,43 @@ def conversion_funnel(leads: DataFrame, accounts: DataFrame, loans: DataFrame,
     return joined.select(*out)
 
 
-def lead_attribution(leads: DataFrame, accounts: DataFrame, loans: DataFrame,
-                     sum_columns: tuple[str, ...] = (), max_columns: tuple[str, ...] = ()) -> DataFrame:
-    """One row per lead with its loans rolled up.
+def branch_user_funnel(leads: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
+    """The lead-source funnel that each branch's users see.
 
-    For every lead: ``loans`` (number of attributed loans), milestone flags and
-    volumes and the profit columns summed, each ``max_columns`` loan column at
-    its maximum (each maximum independent of the others) and each
-    ``sum_columns`` column summed. Leads without loans keep null loan columns.
+    Users see only the leads and loans of their branch, so a loan that another
+    branch made of a lead doesn't count, while the lead and its cost do.
+    """
+    return conversion_funnel(leads, accounts, loans, ("branch_code", "lead_source_name"), within=("branch_code",))
+
+
+def lead_source_payback(funnel: DataFrame) -> DataFrame:
+    """Lead sources of a conversion funnel ranked by profit, with their cost per closed loan.
+
+    ``lead_cost`` is negative and ``total_profit`` is net of it. Sources without
+    loans come last. The ranking window runs over one row per source.
+    """
+    cost = F.when(F.col("closing_units") > 0, F.round(-F.col("lead_cost") / F.col("closing_units"), 2))
+    order = Window.orderBy(F.col("total_profit").desc_nulls_last(), "lead_source_name")
+    return funnel.withColumns({"cost_per_closed_unit": cost.cast(SUM_TYPE), "rank": F.row_number().over(order)})
+
+
+def lead_attribution(leads: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
+    """One row per lead with all columns of its loans rolled up.
+
+    ``loans`` is the number of attributed loans. Milestone units and volumes and
+    the profit columns are summed. Every other loan column is at its maximum,
+    each on its own; one that a lead column shares its name with ends in
+    ``_loan``. Leads without loans keep null loan columns.
     """
     names = _measure_names()
-    keep = list(dict.fromkeys(list(sum_columns) + list(max_columns)))
-    pairs = lead_loan_pairs(leads, accounts, loans,
-                            loan_columns=["loan_number", "loan_amount", "started_date",
-                                          *[d for _, d, _ in MILESTONES[1:]], *PAIR_SUMS, *keep],
-                            lead_columns=["lead_id"])
-    measures = pairs.select("lead_id", *_pair_measures(), *[F.col(c) for c in keep])
-    rolled = measures.groupBy("lead_id").agg(
-        F.count(F.lit(1)).alias("loans"), *_resum(names),
-        *[F.sum(c).alias(c) for c in sum_columns],
-        *[F.max(c).alias(c) for c in max_columns if c not in sum_columns])
-    return leads.join(rolled, "lead_id", "left")
+    others = [c for c in loans.columns if c not in (*names, "primary_account_id")]
+    maxima = {c: f"{c}_loan" if c in leads.columns else c for c in others}
+    rolled = [*_resum(names), *[F.max(c).alias(c) for c in maxima.values()]]
+    per_account = (_keyed(loans, "primary_account_id")
+                   .select(F.col("primary_account_id").alias("account_id"), *_pair_measures(),
+                           *[F.col(c).alias(out) for c, out in maxima.items()])
+                   .groupBy("account_id").agg(*rolled))
+    acc = _keyed(accounts.select("account_id", "attributed_lead_id"), "attributed_lead_id")
+    per_lead = (per_account.join(acc, "account_id").groupBy(F.col("attributed_lead_id").alias("lead_id"))
+                .agg(F.sum("started_units").alias("loans"), *rolled, F.max("account_id").alias("account_id")))
+    return leads.join(per_lead, "lead_id", "left")

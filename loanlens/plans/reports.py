@@ -114,3 +114,42 @@ def approx_distinct_officers(loans: DataFrame, by: str = "branch_code") -> DataF
     officers = F.hll_sketch_estimate(F.hll_sketch_agg("loan_officer", 14))
     return (loans.dropna(subset=[by]).groupBy(by)
             .agg(F.coalesce(officers, F.lit(0)).cast("bigint").alias("officers")))
+
+
+def milestone_cycle_times(loans: DataFrame, by: str = "branch_code") -> DataFrame:
+    """Days that loans take from their start to each milestone, per branch.
+
+    A milestone dated before the start gives negative days. Loans are first
+    counted by day, so a branch of any size comes down to one row per number of
+    days, from which the mean and the exact median follow.
+    """
+    reached = F.array(*[F.struct(F.lit(name).alias("milestone"), F.datediff(date, "started_date").alias("days"))
+                        for name, date, _ in MILESTONES[1:]])
+    counts = (loans.dropna(subset=[by]).select(by, F.explode(reached).alias("m")).select(by, "m.*")
+              .filter(F.col("days").isNotNull()).groupBy(by, "milestone", "days").agg(F.count(F.lit(1)).alias("loans")))
+    group = Window.partitionBy(by, "milestone")
+    placed = counts.withColumns({"units": F.sum("loans").over(group),
+                                 "upto": F.sum("loans").over(group.orderBy("days"))})
+    at = lambda rank: F.min(F.when(F.col("upto") >= rank, F.col("days")))
+    middle = (at(F.floor((F.col("units") + 1) / 2)) + at(F.floor(F.col("units") / 2) + 1)) / 2
+    return placed.groupBy(by, "milestone").agg(
+        F.sum("loans").alias("units"), (F.sum(F.col("days") * F.col("loans")) / F.sum("loans")).alias("mean_days"),
+        middle.alias("median_days"))
+
+
+def hidden_rows(datasets: dict[str, DataFrame], divisions: DataFrame, by: str = "branch_code") -> DataFrame:
+    """Rows of each dataset that no branch's users see, as their branch code names no division.
+
+    Users see the rows whose code equals their branch's name exactly. Where a
+    code differs from a name only in case or surrounding spaces, that name is
+    given as the likely branch.
+    """
+    counts = None
+    for name, rows in datasets.items():
+        part = rows.groupBy(by).agg(F.count(F.lit(1)).alias("hidden_rows")).select(F.lit(name).alias("dataset"), by, "hidden_rows")
+        counts = part if counts is None else counts.unionByName(part)
+    names = divisions.select(F.col("division_name").alias(by))
+    likely = (names.filter(F.col(by).isNotNull()).groupBy(F.lower(F.trim(by)).alias("_plain")).agg(F.min(by).alias("likely_branch")))
+    hidden = counts.join(names, by, "left_anti")
+    return (hidden.join(likely, F.lower(F.trim(by)) == F.col("_plain"), "left")
+            .select("dataset", by, "hidden_rows", "likely_branch"))

@@ -8,8 +8,6 @@ entry or, for a derived column, its engine type.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +15,7 @@ from pyspark.sql import types as T
 # decimal(18,2) in place of float.
 DECLARED_TYPES = {
     "str": T.StringType(), "int": T.LongType(), "float": T.DoubleType(), "money": T.DecimalType(18, 2),
-    "bit": T.IntegerType(), "date": T.DateType(), "datetime": T.TimestampType(),
+    "bit": T.IntegerType(), "date": T.DateType(), "datetime": T.TimestampNTZType(),
 }
 
 # Loans dictionary: column, declared type, description, aliases.
@@ -79,7 +77,7 @@ LEADS_DICTIONARY = [
     ("lead_cost", "money", "Cost of the lead, negative", ["spend"]),
     ("is_blend_lead", "bit", "1 when an online application is linked", []),
     ("lead_source_name", "str", "Marketing source of the lead", ["source"]),
-    ("created_date", "date", "Date the lead was created", []),
+    ("created_date", "datetime", "Date the lead was created", []),
     ("loan_officer_name", "str", "Officer owning the lead", ["officer"]),
     ("branch_code", "str", "Branch of the owning officer", ["branch"]),
     ("currently_renting", "bit", "Borrower currently rents", []),
@@ -143,15 +141,39 @@ def dictionary_frame(spark: SparkSession, dictionary) -> DataFrame:
         "column string, declared_type string, description string, aliases array<string>")
 
 
+def column_profile(df: DataFrame, dictionary) -> DataFrame:
+    """One row per column of ``df``: type, description, filled rows, least and greatest value.
+
+    Columns that the dictionary doesn't know have their engine type and no
+    description. NaN counts as null. Numbers are given as doubles, texts and
+    dates as text. All columns are measured in one pass.
+    """
+    known = {name: ("float" if tag == "money" else tag, text) for name, tag, text, _ in dictionary}
+    measures, rows = [], []
+    for i, field in enumerate(df.schema.fields):
+        value, kind = F.col(f"`{field.name}`"), field.dataType
+        if isinstance(kind, (T.DoubleType, T.FloatType)):
+            value = F.nanvl(value, F.lit(None).cast(kind))
+        measures += [F.count(value).alias(f"filled_{i}"), F.min(value).alias(f"min_{i}"), F.max(value).alias(f"max_{i}")]
+        tag, text = known.get(field.name, (kind.simpleString(), None))
+        is_number = isinstance(kind, T.NumericType)
+        end = lambda which, number: (F.col(f"{which}_{i}") if is_number == number else F.lit(None)).cast("double" if number else "string")
+        rows.append(F.struct(
+            F.lit(field.name).alias("column_name"), F.lit(tag).alias("type"), F.lit(text).cast("string").alias("description"),
+            F.col(f"filled_{i}").alias("filled"), end("min", True).alias("min_number"), end("max", True).alias("max_number"),
+            end("min", False).alias("min_text"), end("max", False).alias("max_text")))
+    return df.agg(*measures).select(F.inline(F.array(*rows)))
+
+
 def describe_view(spark: SparkSession, view: DataFrame, dictionary) -> DataFrame:
-    """For each column still in ``view``: its dictionary entry, or its engine type when derived."""
+    """For each column still in ``view``: its dictionary entry, or its engine type when derived, and its filled rows."""
     fields = spark.createDataFrame(
-        [(i, f.name, f.dataType.simpleString(), json.dumps(f.metadata)) for i, f in
-         enumerate(view.schema.fields)],
-        "ordinal int, column string, engine_type string, metadata string")
-    described = fields.join(dictionary_frame(spark, dictionary), "column", "left")
+        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(view.schema.fields)],
+        "ordinal int, column string, engine_type string")
+    filled = column_profile(view, dictionary).select(F.col("column_name").alias("column"), "filled")
+    described = fields.join(dictionary_frame(spark, dictionary), "column", "left").join(filled, "column")
     return described.select(
         "ordinal", "column",
         F.coalesce("declared_type", F.col("engine_type")).alias("type"),
-        "description", "aliases", F.col("declared_type").isNull().alias("derived")
+        "description", "aliases", F.col("declared_type").isNull().alias("derived"), "filled"
     ).orderBy("ordinal")

@@ -34,15 +34,23 @@ def current_snapshots(knowledge_files: DataFrame) -> DataFrame:
         *[F.max_by(F.col(c), order).alias(c) for c in others])
 
 
+def _alone(body: Column, kind: T.DataType, end: str) -> Column:
+    """The one JSON value that ``body`` holds, or null.
+
+    The parser ignores text after a value. So the body is read as the first
+    element of an array whose second and last element is ``end``.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(f",{end}]")), T.ArrayType(kind), {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 2, parsed[0])
+
+
 def parsed_body(body: Column) -> Column:
     """The body as a map from entry name to entry, or null when it is not one.
 
     A body that is not valid JSON, not an object, or holds a value that is not
     an object gives null.
     """
-    # as the one element of an array, so that text after the object isn't ignored
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(BODY), {"allowSingleQuotes": "false"})
-    m = F.when(F.size(parsed) == 1, parsed[0])
+    m = _alone(body, BODY, '{"end of body": {}}')
     ok = m.isNotNull() & F.forall(F.map_values(m), lambda v: v.isNotNull())
     return F.when(ok, m)
 
@@ -105,6 +113,17 @@ def knowledge_categories(knowledge_files: DataFrame) -> DataFrame:
             .select("file_id", "file_name", "kind", "category", "title", "description", "names"))
 
 
+def quarantine_report(knowledge_files: DataFrame) -> DataFrame:
+    """Quarantined snapshots with the reason: an empty body, invalid JSON, or JSON of another shape."""
+    bad = quarantined_snapshots(knowledge_files).select("file_id")
+    body = F.col("body")
+    reason = (F.when(F.coalesce(body, F.lit("")).rlike(r"^\s*$"), "body is empty")
+              .when(_alone(body, T.StringType(), '"end of body"').isNull() & ~F.trim(body).eqNullSafe("null"), "body is not valid JSON")
+              .otherwise("body is not a JSON object of entry objects"))
+    return (knowledge_files.join(bad, "file_id", "left_semi")
+            .select("file_id", "file_name", "kind", reason.alias("reason")))
+
+
 def write_quarantine(knowledge_files: DataFrame, path: str) -> None:
     """Append quarantined snapshot ids to a table at ``path``."""
     quarantined_snapshots(knowledge_files).write.mode("append").parquet(path)
