@@ -1,13 +1,15 @@
 """Incremental maintenance of the loans table.
 
-The stored state is the current extract of every loan, bucketed by a hash of
-the loan number. Merging an increment rewrites only the buckets the increment
-touches: for each loan, the extract with the greatest ``extracted_at`` among
-the stored row and the new extracts wins. Each merge writes a new version of
-the touched buckets and then a manifest naming, for every bucket, the version
-that holds it. The manifest is written last, so a merge stopped part-way leaves
-the previous version in force, and running it again rewrites the same
-uncommitted version. Merging the same increment twice gives the same table.
+The stored state is the current extract of every loan, kept by the month in
+which the loan's file was started. Loans in progress are mostly recent, so an
+increment touches few months. Merging rewrites only these: for each loan, the
+extract with the greatest ``extracted_at`` among the stored row and the new
+extracts wins, and a loan whose start moves to another month leaves the old one.
+Each merge writes the touched months to a new folder and then a manifest
+naming, for every month, the folder that holds it. The manifest is written
+last, so a merge stopped part-way leaves the previous version in force and can
+simply run again. Merging the same increment twice gives the same table. Nothing
+is overwritten; folders that no manifest names can be deleted.
 
 The loans table is the shaping of the stored state (see
 :func:`loanlens.plans.loans.shape_loans`), so it always equals the table built
@@ -16,91 +18,88 @@ from all extracts at once.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanlens.plans.loans import current_extracts, shape_loans
 
-BUCKET = "bucket"
-
-
-def _bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+MONTH = "start_month"
 
 
 class LoanStateTable:
-    """A versioned, bucketed table of the current extract of every loan."""
+    """A versioned table of the current extract of every loan, by start month."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64, key: str = "loan_number",
-                 version_col: str = "extracted_at"):
-        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
-        self.key, self.version_col = key, version_col
+    def __init__(self, spark: SparkSession, path: str, key: str = "loan_number",
+                 version_col: str = "extracted_at", start_col: str = "file_started_at"):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.key, self.version_col, self.start_col = key, version_col, start_col
 
     @property
     def _manifests(self) -> str:
         return f"{self.path}/manifest"
 
-    def _data(self, version: int) -> str:
-        return f"{self.path}/data/version={version}"
+    def _data(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
 
-    def manifest(self) -> tuple[int, dict[int, int]]:
-        """The newest committed version and its bucket -> data version map.
+    def manifest(self) -> tuple[int, dict[int, str]]:
+        """The newest committed version and its month -> data folder map.
 
-        The manifest has one row per bucket, so reading it is bounded by the
-        bucket count, not by the data.
+        A manifest has one row per month (as ``year * 100 + month``), and only
+        the newest one is collected.
         """
         try:
-            rows = (self.spark.read.schema("bucket int, data_version int, version int")
-                    .json(self._manifests).collect())
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            rows = self.spark.read.schema(f"{MONTH} int, folder string, version int").json(self._manifests)
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return 0, {}
             raise
-        if not rows:
-            return 0, {}
-        latest = max(r["version"] for r in rows)
-        return latest, {r["bucket"]: r["data_version"] for r in rows if r["version"] == latest}
+        latest = rows.agg(F.max("version")).first()[0] or 0
+        return latest, {r[MONTH]: r["folder"] for r in rows.filter(F.col("version") == latest).collect()}
 
-    def read_state(self, buckets: list[int] | None = None) -> DataFrame | None:
-        """Stored current extracts, optionally only of some buckets."""
+    def read_state(self, months: list[int] | None = None) -> DataFrame | None:
+        """Stored current extracts, optionally only of some start months."""
         _, placement = self.manifest()
-        wanted = placement if buckets is None else {b: placement[b] for b in buckets if b in placement}
-        if not wanted:
-            return None
-        by_version: dict[int, list[int]] = {}
-        for b, v in wanted.items():
-            by_version.setdefault(v, []).append(b)
-        frames = [self.spark.read.parquet(self._data(v)).filter(F.col(BUCKET).isin(bs))
-                  for v, bs in sorted(by_version.items())]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
+        by_folder: dict[str, list[int]] = {}
+        for month, folder in placement.items():
+            if months is None or month in months:
+                by_folder.setdefault(folder, []).append(month)
+        out = None
+        for folder, held in by_folder.items():
+            part = self.spark.read.parquet(self._data(folder)).filter(F.col(MONTH).isin(held))
+            out = part if out is None else out.unionByName(part)
         return out
 
+    def _by_month(self, extracts: DataFrame) -> DataFrame:
+        start = F.col(self.start_col)
+        return current_extracts(extracts, self.key, self.version_col).withColumn(
+            MONTH, (F.year(start) * 100 + F.month(start)).cast("int"))
+
     def merge(self, increment: DataFrame) -> int:
         """Merge raw extracts into the table; returns the committed version."""
         version, placement = self.manifest()
-        latest_new = current_extracts(increment, self.key, self.version_col).withColumn(
-            BUCKET, _bucket_of(self.key, self.buckets))
-        touched = sorted(r[BUCKET] for r in latest_new.select(BUCKET).distinct().collect())
+        fresh = self._by_month(increment)
+        months = fresh.select(MONTH)
+        stored = self.read_state()
+        if stored is not None:  # reads the loan numbers only
+            months = months.unionByName(stored.select(self.key, MONTH).join(fresh.select(self.key), self.key, "left_semi").select(MONTH))
+        touched = sorted(r[0] for r in months.distinct().collect())
         if not touched:
             return version
         old = self.read_state(touched)
-        combined = latest_new if old is None else old.unionByName(latest_new.select(*old.columns))
-        merged = current_extracts(combined.drop(BUCKET), self.key, self.version_col).withColumn(
-            BUCKET, _bucket_of(self.key, self.buckets))
-        target = version + 1
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(self._data(target))
-        placement = dict(placement)
-        for b in touched:
-            placement[b] = target
-        rows = [(b, v) for b, v in sorted(placement.items())]
-        (self.spark.createDataFrame(rows, "bucket int, data_version int")
-         .coalesce(1).write.mode("overwrite").json(f"{self._manifests}/version={target}"))
-        return target
+        merged = fresh if old is None else self._by_month(old.unionByName(fresh).drop(MONTH))
+        folder = uuid.uuid4().hex
+        # few files per month, and several tasks for a large one
+        merged.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(self._data(folder))
+        rows = sorted((placement | dict.fromkeys(touched, folder)).items())
+        (self.spark.createDataFrame(rows, f"{MONTH} int, folder string")
+         .coalesce(1).write.mode("append").json(f"{self._manifests}/version={version + 1}"))
+        return version + 1
 
     def loans(self, since_year: int = 2020, retail_label: str = "Retail") -> DataFrame:
         """The loans table over the stored state."""
         state = self.read_state()
         if state is None:
             raise ValueError(f"no committed version at {self.path}")
-        return shape_loans(state.drop(BUCKET), since_year, retail_label)
+        return shape_loans(state.drop(MONTH), since_year, retail_label)

@@ -117,8 +117,9 @@ def test_idf_matches(spark, odd):
     assert all(got[g][0] == want[g][0] and got[g][1] == pytest.approx(want[g][1]) for g in want)
 
 
-@pytest.mark.parametrize("use_idf", [False, True])
-def test_scores_match(spark, odd, use_idf):
+@pytest.mark.parametrize("use_idf,broadcast_rows", [(False, 5_000_000), (True, 5_000_000), (False, 0)])
+def test_scores_match(spark, odd, use_idf, broadcast_rows, monkeypatch):
+    monkeypatch.setattr(search, "QUESTION_GRAMS_BROADCAST_ROWS", broadcast_rows)
     idf = B.idf(odd["tfs"]) if use_idf else None
     want = {(rid, k[0], k[1]): v for rid, m in odd["questions"].items()
             for k, v in B.scores(m, odd["tfs"], odd["weights"], idf).items()}
