@@ -88,7 +88,7 @@ class LoanStateTable:
         if not touched:
             return version
         old = self.read_state(touched)
-        merged = fresh if old is None else self._by_month(old.unionByName(fresh).drop(MONTH))
+        merged = fresh if old is None else self._by_month(old.drop(MONTH).unionByName(increment))
         folder = uuid.uuid4().hex
         # few files per month, and several tasks for a large one
         merged.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(self._data(folder))
