@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from loanlens.llm.quality import repeated
 from loanlens.llm.storage import connected, materialize
@@ -128,9 +128,10 @@ def band_keys(sets: DataFrame) -> DataFrame:
 
 def families(sets: DataFrame) -> DataFrame:
     """(node, root) for sets (node, n_shingles, sketch) that look alike, chained."""
-    inside = Window.partitionBy("band")
-    pairs = (band_keys(sets).withColumn("lead", F.min("node").over(inside))
-             .filter("node <> lead").select("lead", "node").distinct())
+    keys = band_keys(sets)
+    # the leads are found before the shuffle, and a join splits a band that many share
+    leads = keys.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead < last")
+    pairs = keys.join(leads, "band").filter("node <> lead").select("lead", "node").distinct()
     one = sets.select(F.col("node").alias("lead"), F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("n_a"))
     two = sets.select("node", F.col("sketch").alias("sketch_b"), F.col("n_shingles").alias("n_b"))
 
@@ -183,23 +184,15 @@ def confirmed_links(nodes: np.ndarray, sets: list[np.ndarray], per_cent: int) ->
         links += [(int(nodes[at]), int(nodes[i])) for i in hit]
 
 
-def links_in_families(documents: DataFrame, members: DataFrame, shingle: int, per_cent: int) -> DataFrame:
-    """(a, b): confirmed links among the members (node, root, n_shingles) of each family.
-
-    A family whose sets don't fit one task is dealt into blocks, and every two
-    blocks are compared.
-    """
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    texts = (documents.select(F.col("doc_id").alias("node"), "text").join(members.select("node", "root"), "node")
-             .join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))))
-
+def links_in_tasks(documents: DataFrame, dealt: DataFrame, shingle: int, per_cent: int) -> DataFrame:
+    """(a, b): confirmed links among the nodes of each task; ``dealt`` (node, root, tasks) lists each node's tasks."""
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, hashes = shingle_sets(Words(batch.column("text")), shingle)
             edges = np.searchsorted(rows, np.arange(batch.num_rows + 1)).tolist()
             held = pa.array([np.sort(hashes[a:b]).tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("root", "block", "blocks", "node")), held],
-                                             names=["root", "block", "blocks", "node", "hashes"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("root", "tasks", "node")), held],
+                                             names=["root", "tasks", "node", "hashes"])
 
     def link(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("hashes").to_pylist()]
@@ -207,21 +200,53 @@ def links_in_families(documents: DataFrame, members: DataFrame, shingle: int, pe
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    sets = (texts.select("root", "block", "blocks", "node", "text")
-            .mapInArrow(sets_of, "root bigint, block bigint, blocks bigint, node bigint, hashes binary"))
-    with_others = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    return (with_others.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .groupBy("root", "low", "high").applyInArrow(link, "a bigint, b bigint"))
+    texts = documents.select(F.col("doc_id").alias("node"), "text").join(dealt, "node")
+    return (texts.select("root", "tasks", "node", "text")
+            .mapInArrow(sets_of, "root bigint, tasks array<bigint>, node bigint, hashes binary")
+            .select("root", F.explode("tasks").alias("task"), "node", "hashes")
+            .groupBy("root", "task").applyInArrow(link, "a bigint, b bigint"))
 
 
-def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, per_cent: int = SIMILARITY) -> DataFrame:
+def links_in_families(documents: DataFrame, members: DataFrame, shingle: int, per_cent: int, block_shingles: int) -> DataFrame:
+    """(a, b): confirmed links that connect the members (node, root, n_shingles) of each family as all its links would.
+
+    A family whose sets don't fit one task is dealt into blocks, and its first
+    block is compared with each of the others. That joins most of a family of
+    copies, however large it is. Only documents outside the largest group so
+    found are then compared with all blocks.
+    """
+    needed = F.ceil(F.sum("n_shingles") / block_shingles)
+    dealt = (members.join(members.groupBy("root").agg(needed.alias("blocks")), "root")
+             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+    first = F.when(F.expr("block = 0 AND blocks > 1"), F.expr("sequence(1L, blocks - 1)")).otherwise(F.array("block"))
+    links = materialize(links_in_tasks(documents, dealt.select("node", "root", first.alias("tasks")), shingle, per_cent))
+    large = dealt.filter("blocks > 1")
+    if large.isEmpty():
+        return links
+    groups = connected(links).select("node", F.col("root").alias("joined"))
+    placed = large.join(groups, "node", "left").withColumn("joined", F.coalesce("joined", "node"))
+    largest = (placed.groupBy("root", "joined").count()
+               .groupBy("root").agg(F.max(F.struct("count", "joined"))["joined"].alias("largest")))
+    outside = materialize(placed.join(largest, "root").filter("joined <> largest").select("node", "root", "n_shingles"))
+    probes = outside.groupBy("root").agg(needed.alias("probes"))
+    probing = outside.join(probes, "root").select("node", F.pmod(F.xxhash64("node", F.lit(1)), F.col("probes")).alias("probe"))
+    # a task for every probe and block; documents outside take part as both
+    tasks = F.expr("""array_union(transform(sequence(0L, probes - 1), p -> p * blocks + block),
+                      if(probe IS NULL, array(), sequence(probe * blocks, (probe + 1) * blocks - 1)))""")
+    again = large.join(probes, "root").join(probing, "node", "left").select("node", "root", tasks.alias("tasks"))
+    return links.unionByName(links_in_tasks(documents, again, shingle, per_cent))
+
+
+def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, per_cent: int = SIMILARITY,
+                    block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Group (doc_id, text) by similarity: (doc_id, n_shingles, component_id, kept).
 
     Texts are compared by their distinct shingles of ``shingle`` words, A-Z taken
     as a-z. Two are linked when they share ``per_cent`` of all their shingles.
     ``component_id`` is the smallest doc_id that links lead to, and ``kept``
     marks the document that has it. A null or empty text is linked with nothing,
-    nor is a row without a doc_id, which is kept.
+    nor is a row without a doc_id, which is kept. A task compares sets of about
+    ``2 * block_shingles`` shingles at most; the result doesn't depend on it.
     """
     signed = materialize(signatures(documents, shingle))
     full = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -229,7 +254,7 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, per_cent: int
     sets = materialize(full.groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
     members = families(sets).join(sets.select("node", "n_shingles"), "node")
-    joined = connected(links_in_families(documents, members, shingle, per_cent))
+    joined = connected(links_in_families(documents, members, shingle, per_cent, block_shingles))
     roots = sets.select("set_a", "set_b", "node").join(joined, "node", "left").select("set_a", "set_b", F.coalesce("root", "node").alias("root"))
     linked = full.select("doc_id", "n_shingles", "set_a", "set_b").join(roots, ["set_a", "set_b"]).select("doc_id", "n_shingles", F.col("root").alias("component_id"))
     alone = signed.filter("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

@@ -124,8 +124,8 @@ def test_repeated_passages_against_all_windows(documents, texts, nothing):
     assert substrings.remove_repeats(nothing).count() == 0
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_groups_against_all_pairs(documents, texts, nothing, size):
+@pytest.mark.parametrize(("size", "block_shingles"), [(2, 2_000_000), (5, 2_000_000), (2, 150)])
+def test_groups_against_all_pairs(documents, texts, nothing, size, block_shingles):
     sets = {}
     for doc, text in texts.items():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -136,7 +136,7 @@ def test_groups_against_all_pairs(documents, texts, nothing, size):
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
-    got = neardup.near_duplicates(documents, shingle=size).collect()
+    got = neardup.near_duplicates(documents, shingle=size, block_shingles=block_shingles).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {
         doc: (len(s), root[doc], root[doc] == doc) for doc, s in sets.items()}
     assert neardup.near_duplicates(nothing).count() == 0
