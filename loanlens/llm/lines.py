@@ -1,10 +1,10 @@
 """Removal of runs of lines that occur earlier in the corpus.
 
-The corpus is a sequence of line ids. Prefix doubling names every run of one,
-two, four, ... lines from the names of its halves, as in building a suffix
-array. Suffixes with the same name share a prefix of that length; the first of
-them keeps its lines and the others lose theirs. Only runs that repeat are named
-on, so most of the corpus drops out after the first step.
+The corpus is a sequence of line ids. Every run of two, three, ... lines is named
+from the names of the two runs, one line shorter, that overlap in it. Runs with
+the same name are equal; the first of them keeps its lines and the others lose
+theirs. Only runs that repeat are named on, so most of the corpus drops out after
+the first step.
 """
 
 from __future__ import annotations
@@ -29,31 +29,33 @@ def worded(text: str | None) -> list[str]:
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, removed): numbers of the lines to remove, counting from 0 the lines that hold a word.
 
-    A line goes if it lies in a run of 1, 2, 4, ... consecutive lines that holds
+    A line goes if it lies in a run of consecutive lines, however many, that holds
     ``min_words`` words or more and also starts earlier: in a document with a
-    smaller id, or further up in the same one. Halves of longer runs repeat as
-    well, so longer runs need no names of their own.
+    smaller id, or further up in the same one. Runs of up to ``min_words`` lines
+    decide this, as every line holds a word and parts of a repeated run repeat as
+    well. A run whose two overlapping parts both hold enough words is covered by
+    them, and so is every longer one around it.
     """
     inked = F.filter(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\n\r\x0b\x0c"))) > 0)
     runs = (documents.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(inked).alias("at", "line"))
             .select("doc_id", "at", F.xxhash64("line").alias("name"),
-                    F.size(F.split(F.btrim("line", F.lit(" \t\n\r\x0b\x0c")), SPACES)).alias("words")))
-    length, marks = 1, None
-    while True:
+                    F.size(F.split(F.btrim("line", F.lit(" \t\n\r\x0b\x0c")), SPACES)).alias("words"))
+            .withColumn("last_words", F.col("words")))
+    marks = None
+    next_line = Window.partitionBy("doc_id").orderBy("at").rangeBetween(1, 1)
+    for length in range(1, max(min_words, 1) + 1):
         runs = materialize(runs)
         firsts = (runs.groupBy("name").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max(F.struct("doc_id", "at")).alias("last"))
                   .filter("first <> last").select("name", "first"))
         again = materialize(runs.join(firsts, "name").withColumn("late", F.struct("doc_id", "at") > F.col("first")))
         late = again.filter(F.col("late") & (F.col("words") >= min_words)).select("doc_id", "at", F.lit(length).alias("length"))
         marks = late if marks is None else marks.unionByName(late)
-        if length >= min_words:
-            break
-        next_half = Window.partitionBy("doc_id").orderBy("at").rangeBetween(length, length)
+        # ``last_words``: of the run's last line
         runs = (again.dropDuplicates(["doc_id", "at"])
-                .withColumns({"name2": F.first("name").over(next_half), "words2": F.first("words").over(next_half)})
+                .withColumns({c + "2": F.first(c).over(next_line) for c in ("name", "words", "last_words")})
                 .filter(F.col("name2").isNotNull() & (F.least("words", "words2") < min_words))
-                .select("doc_id", "at", F.xxhash64("name", "name2").alias("name"), (F.col("words") + F.col("words2")).alias("words")))
-        length *= 2
+                .select("doc_id", "at", F.xxhash64("name", "name2").alias("name"),
+                        (F.col("words") + F.col("last_words2")).alias("words"), F.col("last_words2").alias("last_words")))
     each = marks.select("doc_id", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1)).alias("line"))
     return each.groupBy("doc_id").agg(F.collect_set("line").alias("removed"))
 

@@ -35,6 +35,8 @@ def made_up_texts() -> list[str | None]:
         texts.append(" ".join(near).upper() if change == 2 else " ".join(near))
     texts += [None, "", " \n\t ", "one", "ONE", "two words", "two  words", "same " * 100, "x###  y$$$\r\n\x0bz\x1cq\xa0r"]
     texts += ["<|endoftext|> a <|endoftext|>", "line\n" * 30, prose(3000), texts[3], texts[3]]
+    texts += ["\n".join([prose(6), prose(6), "Share", "Print"])] * 2
+    texts += ["Home page\nAbout us\nContact us\n" + prose(20) for _ in range(3)]
     return texts
 
 
@@ -170,12 +172,11 @@ def test_repeated_lines_against_all_runs(documents, texts, nothing):
     seen, gone = set(), {doc: set() for doc in own}
     for doc in sorted(own):
         for i in range(len(own[doc])):
-            for length in (1, 2, 4, 8):
+            for length in range(1, len(own[doc]) - i + 1):
                 run = tuple(own[doc][i:i + length])
-                if len(run) == length:
-                    if run in seen and sum(len(WORD.findall(line)) for line in run) >= 5:
-                        gone[doc] |= set(range(i, i + length))
-                    seen.add(run)
+                if run in seen and sum(len(WORD.findall(line)) for line in run) >= 5:
+                    gone[doc] |= set(range(i, i + length))
+                seen.add(run)
     want = {doc: "\n".join(line for i, line in enumerate(own[doc]) if i not in gone[doc]) if gone[doc] else text for doc, text in texts.items()}
     out = lines.remove_repeated_lines(documents)
     assert out.columns == documents.columns and {r["doc_id"]: r["text"] for r in out.collect()} == want
