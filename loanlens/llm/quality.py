@@ -134,10 +134,14 @@ def train(documents: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENT
     """Weights from at most ``most`` labelled documents (labels: doc_id, quality 0/1), half of each class if there are.
 
     The documents with the smallest hashes of their ids are taken. A quarter of
-    them calibrates the scores that the others' n-grams give. Without labels of
+    them calibrates the scores that the others' n-grams give, each class with its
+    share of all labels, so that a probability means the same however many labels
+    there are. Without labels of
     both classes every text gets a probability of one half.
     """
     marked = labels.select("doc_id", "quality").filter("doc_id IS NOT NULL AND quality IN (0, 1)")
+    counted = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}  # two rows at most
+    shares = np.array([counted.get(0, 0), counted.get(1, 0)]) / max(sum(counted.values()), 1)
     chosen = None
     for quality in (0, 1):
         part = marked.filter(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2)
@@ -151,7 +155,9 @@ def train(documents: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENT
         good = table.column("quality").to_numpy() == 1
         held = np.arange(len(good)) % 4 == 3
         weights = fit_weights(texts[~held].tolist(), good[~held])
-        slope, constant = fit_line(gram_scores(Words(pa.array(texts[held].tolist(), pa.string())), weights), good[held])
+        kind = good[held].astype(np.int64)
+        weight = len(kind) * (shares / np.maximum(np.bincount(kind, minlength=2), 1))[kind]
+        slope, constant = fit_line(gram_scores(Words(pa.array(texts[held].tolist(), pa.string())), weights), good[held], weight)
         weights = np.round(weights * slope).astype(np.int64)
         weights[-1] += round(constant * SCALE)
         return pa.table({"weights": pa.array([weights.tolist()], pa.list_(pa.int64()))})

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -206,6 +207,15 @@ def test_quality_counts(spark, documents, texts, nothing):
     assert not quality.train(documents, labels).any()
 
 
+def test_quality_follows_the_share_of_good_labels(spark):
+    text = "the same words in every document"
+    documents = spark.range(600).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    labels = documents.select("doc_id", (F.col("doc_id") % 5 > 0).cast("int").alias("quality"))
+    for most in (80, 4096):
+        chance = np.median(quality.judged(pa.array([text] * 9), quality.train(documents, labels, most))["quality"])
+        assert abs(chance - 0.8) < 0.03, (most, chance)
+
+
 def test_rows_without_an_id(spark):
     text = "a b c d e f g h i j k l m n o p q r s t u v\nsome more words on a line"
     rows = spark.createDataFrame([(text, None), (text, None), (text, 4), (text, 4), (text, 9)], "text string, doc_id bigint")
