@@ -29,6 +29,8 @@ BANDS, BAND_ROWS = 48, 6
 REGISTERS = BANDS * BAND_ROWS
 RATIO = 1.1  # of neighbouring register values
 FAMILY = 0.5  # estimated similarity that puts two documents into one family
+CLOSE = 0.8  # estimated similarity from which on near copies of the one are in the family of the other
+LEADS = 16  # about as many per band in the second round, and so many times more in each later one
 BLOCK_SHINGLES = 2_000_000
 
 
@@ -108,7 +110,7 @@ def signatures(documents: DataFrame, shingle: int) -> DataFrame:
 
 
 def band_keys(sets: DataFrame) -> DataFrame:
-    """(band, node): a key for each band of each node's registers."""
+    """(band, node, root): a key for each band of the registers of each set (node, root, sketch)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, batch.num_rows, 4096):
@@ -121,33 +123,69 @@ def band_keys(sets: DataFrame) -> DataFrame:
                     keys = keys * np.uint64(256) + values[:, :, i]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(mix(keys).view(np.int64).reshape(-1)),
-                     pa.array(np.repeat(part.column("node").to_numpy(), BANDS))], names=["band", "node"])
+                     *(pa.array(np.repeat(part.column(c).to_numpy(), BANDS)) for c in ("node", "root"))], names=["band", "node", "root"])
 
-    return sets.select("node", "sketch").mapInArrow(cut, "band bigint, node bigint")
+    return sets.select("node", "root", "sketch").mapInArrow(cut, "band bigint, node bigint, root bigint")
 
 
-def families(sets: DataFrame) -> DataFrame:
-    """(node, root) for sets (node, n_shingles, sketch) that look alike, chained."""
-    keys = band_keys(sets)
-    # the leads are found before the shuffle, and a join splits a band that many share
-    leads = keys.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead < last")
-    pairs = keys.join(leads, "band").filter("node <> lead").select("lead", "node").distinct()
+def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, close): the pairs (lead, node) that look similar enough for one family, and whether they look like near copies."""
     one = sets.select(F.col("node").alias("lead"), F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("n_a"))
     two = sets.select("node", F.col("sketch").alias("sketch_b"), F.col("n_shingles").alias("n_b"))
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, batch.num_rows, 4096):
                 part = batch.slice(lo, 4096)
                 if not part.num_rows:
                     continue
                 a, b = (np.frombuffer(b"".join(part.column(c).to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS) for c in ("sketch_a", "sketch_b"))
-                near = estimate(a, b, part.column("n_a").to_numpy(), part.column("n_b").to_numpy()) >= FAMILY
-                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], names=["a", "b"]).filter(pa.array(near))
+                near = estimate(a, b, part.column("n_a").to_numpy(), part.column("n_b").to_numpy())
+                yield pa.RecordBatch.from_arrays([part.column("lead"), part.column("node"), pa.array(near >= CLOSE)],
+                                                 names=["a", "b", "close"]).filter(pa.array(near >= FAMILY))
+
+    return pairs.join(one, "lead").join(two, "node").mapInArrow(compare, "a bigint, b bigint, close boolean")
 
-    found = (pairs.join(one, "lead").join(two, "node").withColumnsRenamed({"lead": "a", "node": "b"})
-             .mapInArrow(alike, "a bigint, b bigint"))
-    return connected(found)
+
+def families(sets: DataFrame) -> DataFrame:
+    """(node, root) for sets (node, n_shingles, sketch) that look alike, chained.
+
+    First each set meets the smallest node of each of its bands. Bands whose
+    members are then in several families choose further leads, evenly among the
+    families, and more in each round. A member leaves a band once it has led it
+    or looks like a near copy of a lead: its own near copies in other families have
+    met that lead too, and look similar enough to it to join its family.
+    """
+    keys = band_keys(sets.withColumn("root", F.col("node")))
+    # the leads are found before the shuffle, and a join splits a band that many share
+    smallest = keys.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead < last")
+    roots = connected(alike(keys.join(smallest, "band").filter("node <> lead").select("lead", "node").distinct(), sets))
+    left = band_keys(sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    most = LEADS
+    while True:
+        mixed = left.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("band")
+        left = materialize(left.join(mixed, "band"))
+        if left.isEmpty():
+            return roots
+        sizes = left.groupBy("band", "root").agg(F.count("*").alias("size"), F.min("node").alias("first"))
+        chances = sizes.join(sizes.groupBy("band").agg(F.count("*").alias("roots")), "band")
+        leading = F.expr("node = first") | (F.pmod(F.xxhash64("node", F.lit(most)), F.col("size") * F.col("roots")) < most)
+        members = materialize(left.join(chances, ["band", "root"]).select("band", "node", "root", "first", leading.alias("leading")))
+        leads = members.filter("leading").select("band", F.col("node").alias("lead"), F.col("root").alias("lead_root"))
+        # within its own family a member meets one lead, which is enough to settle it
+        met = materialize(members.join(leads, "band").filter("""
+            IF(root = lead_root, lead = first AND lead <> node, lead < node OR NOT leading)""")
+            .select("band", "lead", "node", F.expr("root <> lead_root").alias("apart")))
+        found = materialize(alike(met.select("lead", "node").distinct(), sets))
+        pairs = found.withColumnsRenamed({"a": "lead", "b": "node"})
+        new = met.filter("apart").join(pairs, ["lead", "node"]).select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
+        # one link for each member stands for all earlier ones
+        known = roots.filter("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = connected(known.unionByName(new.select("a", "b")))
+        settled = met.join(pairs.filter("close"), ["lead", "node"]).select("band", "node")
+        left = (members.filter("NOT leading").select("band", "node").join(settled, ["band", "node"], "left_anti")
+                .join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root")))
+        most *= LEADS
 
 
 def confirmed_links(nodes: np.ndarray, sets: list[np.ndarray], per_cent: int) -> list[tuple[int, int]]:

@@ -168,6 +168,21 @@ def test_estimates_follow_the_overlap():
         assert abs(neardup.estimate(a[None], b[None], sizes[:1], sizes[1:])[0] - share) < 0.12
 
 
+def test_near_copies_meet_behind_unlike_sets(spark):
+    rnd = np.random.default_rng(6)
+    one = rnd.integers(20, 40, neardup.REGISTERS).astype(np.uint8)
+    two = one.copy()
+    two[::2 * neardup.BAND_ROWS] += 1  # every other band differs
+    rows = [(100, 500, one.tobytes()), (101, 500, two.tobytes())]
+    for band in range(neardup.BANDS):  # a smaller node in each band, unlike both
+        other = rnd.integers(20, 40, neardup.REGISTERS).astype(np.uint8)
+        part = slice(band * neardup.BAND_ROWS, (band + 1) * neardup.BAND_ROWS)
+        other[part] = one[part]
+        rows.append((band, 500, other.tobytes()))
+    sets = spark.createDataFrame(rows, "node bigint, n_shingles bigint, sketch binary")
+    assert {tuple(r) for r in neardup.families(sets).select("node", "root").collect()} == {(100, 100), (101, 100)}
+
+
 def test_repeated_lines_against_all_runs(documents, texts, nothing):
     own = {doc: lines.worded(text) for doc, text in texts.items()}
     seen, gone = set(), {doc: set() for doc in own}
