@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loanlens.llm import lines, mixing, neardup, packing, quality, search, substrings, tokenfiles, toxicity
+from loanlens.llm import lines, mixing, neardup, packing, quality, search, substrings, suffixes, tokenfiles, toxicity
 from loanlens.llm.tokens import share, tokenizer_file
 
 
@@ -39,6 +39,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return substrings.digests(substrings.remove_repeats(table(spark, folder, "documents")))
 
 
+def documents_without_copied_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove strings of 50 bytes that occur in an earlier document; digests of what is left."""
+    cleaned = suffixes.remove_copies(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by fixed rules and a classifier trained on the labelled ones."""
     documents = table(spark, folder, "documents")

@@ -56,19 +56,28 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
     return mix((sums[ends] - sums[starts]) * powers(pow(base, -1, 1 << 64), len(values) + 1)[starts])
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of the rows of a string or binary column, and the bytes of all rows; a null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    body = texts.buffers()[2]
+    bounds = offsets - offsets[0] if len(offsets) else np.zeros(1, dtype=np.int64)
+    if body is None or not len(offsets) or offsets[-1] == offsets[0]:
+        return bounds, np.zeros(0, dtype=np.uint8)
+    return bounds, np.frombuffer(body, dtype=np.uint8)[offsets[0]:offsets[-1]]
+
+
 class Words:
-    """The words of a string column: byte spans, and the row that each word belongs to."""
-
-    def __init__(self, texts: pa.Array):
-        texts = texts.cast(pa.large_string()).fill_null("")
-        offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        body = texts.buffers()[2]
-        self.bounds = offsets - offsets[0] if len(offsets) else np.zeros(1, dtype=np.int64)
-        self.data = (np.frombuffer(body, dtype=np.uint8)[offsets[0]:offsets[-1]]
-                     if body is not None and len(offsets) and offsets[-1] > offsets[0] else np.zeros(0, dtype=np.uint8))
+    """The words of a string column: byte spans, and the row that each word belongs to.
+
+    ``separators`` tells for each byte whether it parts words.
+    """
+
+    def __init__(self, texts: pa.Array, separators: np.ndarray = SPACE):
+        self.bounds, self.data = text_bytes(texts)
         n = len(self.data)
         inked = np.zeros(n + 2, dtype=bool)
-        inked[1:-1] = ~SPACE[self.data]
+        inked[1:-1] = ~separators[self.data]
         cut = np.zeros(n + 1, dtype=bool)
         cut[self.bounds] = True
         self.starts = np.flatnonzero(inked[1:-1] & (~inked[:-2] | cut[:-1]))
