@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loanlens.llm import lines, mixing, neardup, packing, quality, search, substrings, suffixes, tokenfiles, toxicity
+from loanlens.llm import importance, lines, mixing, neardup, packing, quality, search, substrings, suffixes, tokenfiles, toxicity
 from loanlens.llm.tokens import share, tokenizer_file
 
 
@@ -73,3 +73,10 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = share(spark, tokenizer_file("word_bpe_49k.json"))
     files = tokenfiles.write_token_files(table(spark, folder, "documents"), tokenizer, end_id=2)
     return tokenfiles.id_digests(tokenfiles.read_token_files(spark, files))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, those whose words are like the benchmark's more often than others."""
+    documents = table(spark, folder, "documents")
+    scored = importance.scores(documents, importance.gains(documents, table(spark, folder, "benchmark")))
+    return importance.draw(scored, 10).select("doc_id", "n_features", "weight", "score", "rank")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from loanlens.session import materialize, new_location
 
-__all__ = ["materialize", "new_location", "open_folder", "connected"]
+__all__ = ["materialize", "new_location", "open_folder", "connected", "numbered"]
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -33,3 +33,16 @@ def connected(links: DataFrame) -> DataFrame:
         if after.filter("root < old").isEmpty():
             return after.select("node", "root")
         labels = after.select("node", "root")
+
+
+def numbered(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` with ``number``, their place from 1 on in the given order, which should tell them apart.
+
+    Rows are dealt by ranges of the order. Each range is numbered by itself and
+    moved on by the sizes of those before, so no task sees all rows.
+    """
+    dealt = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("range").agg(F.count(F.lit(1)).alias("size")).select("range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(*order))
+    return dealt.join(F.broadcast(sizes), "range").select(*rows.columns, (place + F.col("before")).alias("number"))

@@ -108,3 +108,38 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for lo, hi in zip(edges, edges[1:]):
             yield batch.slice(lo, hi - lo)
+
+
+def portions(batches: Iterator[pa.RecordBatch], separators: np.ndarray, ahead: int = 0,
+             column: str = "text", most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, bool]]:
+    """Whole texts in portions of about ``most`` bytes: (rows, their texts, bytes of each text that are its own, more).
+
+    Short texts come many to a portion. A longer one comes in several portions of
+    a row each, cut at separators, and ``more`` tells that the text goes on in the
+    next one. Beyond its own bytes each holds up to ``ahead`` further words, so
+    that runs of words over the cut can be seen.
+    """
+    for batch in slices(batches, column, most):
+        bounds, data = text_bytes(batch.column(column))
+        if len(data) <= 2 * most or batch.num_rows > 1:
+            yield batch, batch.column(column), np.diff(bounds), False
+            continue
+        lo = 0
+        while lo < len(data):
+            hi = end = next_separator(separators, data, lo + most)
+            for _ in range(ahead):
+                while end < len(data) and separators[data[end]]:
+                    end += 1
+                end = next_separator(separators, data, end)
+            yield batch, pa.array([data[lo:end].tobytes()], pa.large_binary()), np.array([hi - lo]), hi < len(data)
+            lo = hi
+
+
+def next_separator(separators: np.ndarray, data: np.ndarray, at: int) -> int:
+    """Place of the first separator from ``at`` on, or the end of the data."""
+    while at < len(data):
+        found = separators[data[at:at + 4096]]
+        if found.any():
+            return at + int(found.argmax())
+        at += 4096
+    return len(data)
