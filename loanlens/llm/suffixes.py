@@ -35,7 +35,7 @@ SLICE_BYTES = 4 << 20
 GROUP_BYTES = 8 << 20
 SORTED_WINDOWS = 1 << 20
 # Occurrences of an anchor beyond which the text around it is dealt out window by window.
-COMMON = 250_000
+COMMON = 20_000
 # Bytes of text per anchor that every task knows of; such anchors stay below a million.
 MOST_COMMON = 18_000_000
 
