@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loanlens.llm import importance, lines, mixing, neardup, packing, quality, search, substrings, suffixes, tokenfiles, toxicity
+from loanlens.llm import importance, lines, mixing, neardup, packing, phrases, quality, search, substrings, suffixes, tokenfiles, toxicity
 from loanlens.llm.tokens import share, tokenizer_file
 
 
@@ -80,3 +80,9 @@ def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     scored = importance.scores(documents, importance.gains(documents, table(spark, folder, "benchmark")))
     return importance.draw(scored, 10).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    found = phrases.best(phrases.collocations(table(spark, folder, "documents")), 2000)
+    return found.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
