@@ -41,6 +41,7 @@ def numbered(rows: DataFrame, *order: Column) -> DataFrame:
     Rows are dealt by ranges of the order. Each range is numbered by itself and
     moved on by the sizes of those before, so no task sees all rows.
     """
+    rows = materialize(rows)  # finding the ranges reads them once more
     dealt = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = dealt.groupBy("range").agg(F.count(F.lit(1)).alias("size")).select("range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
