@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanlens.operators.joins import join_views
-from loanlens.plans import attribution, reports
+from loanlens.jobs.loans import last_extract
+from loanlens.plans import attribution, outcomes, reports
+from loanlens.plans.funnel_updates import MEASURES, monthly_funnel_changes
 from loanlens.plans.leads import leads_table
 from loanlens.plans.loans import PROFIT_COLUMNS, loans_table
-from loanlens.session import materialize
 from loanlens.sources.dictionary import LEADS_DICTIONARY, LOANS_DICTIONARY, column_profile, conform
 from loanlens.sources.tables import read_table
+from loanlens.stored import replace_table
 
 
 def leads(spark: SparkSession, root: str) -> DataFrame:
@@ -22,8 +24,8 @@ def leads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_leads(spark: SparkSession, root: str) -> DataFrame:
-    """Write the reporting leads table to the shared folder and return what was written."""
-    return materialize(leads(spark, root), "leads_table")
+    """Replace the stored reporting leads table and return what was written."""
+    return replace_table(leads(spark, root), "leads_table")
 
 
 def _loans(spark: SparkSession, root: str, keep=()) -> DataFrame:
@@ -111,3 +113,17 @@ loans_accounts_inner = loans_to_accounts("inner")
 loans_accounts_left = loans_to_accounts("left")
 loans_accounts_right = loans_to_accounts("right")
 loans_accounts_outer = loans_to_accounts("outer")
+
+
+def closings_of_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """For the leads of each month and source, how many led to a closed loan within 90, 180 and 365 days."""
+    return outcomes.lead_cohort_closings(leads(spark, root), read_table(spark, root, "borrower_accounts"), _loans(spark, root),
+                                         F.to_date(last_extract(spark, root)))
+
+
+def changes_of_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """What each month's loan extracts changed in the branch funnel, after storing the funnel that they add up to."""
+    changes = replace_table(monthly_funnel_changes(leads(spark, root), read_table(spark, root, "borrower_accounts"),
+                                                   read_table(spark, root, "loan_files")), "funnel_changes")
+    replace_table(changes.groupBy("branch_code").agg(*[F.sum(m).alias(m) for m in MEASURES]), "branch_funnel")
+    return changes

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanlens.operators import aggregate as agg
 from loanlens.operators import derive, filters, ordering
-from loanlens.plans import reports
+from loanlens.plans import history, outcomes, reports
 from loanlens.plans.loans import LOANS_COLUMNS, loans_table
-from loanlens.session import materialize
 from loanlens.sources.tables import read_table
+from loanlens.stored import replace_table
 
 
 def loans(spark: SparkSession, root: str) -> DataFrame:
@@ -26,8 +26,8 @@ def loans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_loans(spark: SparkSession, root: str) -> DataFrame:
-    """Write the reporting loans table to the shared folder and return what was written."""
-    return materialize(loans(spark, root), "loans_table")
+    """Replace the stored reporting loans table and return what was written."""
+    return replace_table(loans(spark, root), "loans_table")
 
 
 def closed_units(spark: SparkSession, root: str, start: str = "2024-01-01",
@@ -245,3 +245,23 @@ def officer_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Each loan officer's loans, volumes, latest closing and first branch."""
     functions = {"loan_number": "count", "loan_amount": "sum", "closed_volume": "sum", "closing_date": "max", "branch_code": "first"}
     return agg.aggregate_per_column(loans(spark, root), "loan_officer", functions, order=["started_date", "loan_number"])
+
+
+def last_extract(spark: SparkSession, root: str):
+    """The time of the newest extract, up to which open loans have been watched."""
+    return read_table(spark, root, "loan_files").select(F.max("extracted_at")).scalar()
+
+
+def odds_of_closing(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a loan is to have closed or been denied within any number of days, per branch."""
+    return outcomes.closing_odds(loans(spark, root), F.to_date(last_extract(spark, root)))
+
+
+def write_history(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the stored history of the loans table and return what was written."""
+    return replace_table(history.loan_history(read_table(spark, root, "loan_files")), "loan_history")
+
+
+def open_loans_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Open loans per branch and stage at every month end, as known on that day."""
+    return history.month_end_open_loans(history.loan_history(read_table(spark, root, "loan_files")), last_extract(spark, root))

@@ -43,11 +43,11 @@ class LoanStateTable:
     def _data(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
-    def manifest(self) -> tuple[int, dict[int, str]]:
-        """The newest committed version and its month -> data folder map.
+    def manifest(self, version: int | None = None) -> tuple[int, dict[int, str]]:
+        """A committed version, the newest by default, and its month -> data folder map.
 
         A manifest has one row per month (as ``year * 100 + month``), and only
-        the newest one is collected.
+        one is collected.
         """
         try:
             rows = self.spark.read.schema(f"{MONTH} int, folder string, version int").json(self._manifests)
@@ -55,12 +55,12 @@ class LoanStateTable:
             if err.getCondition() == "PATH_NOT_FOUND":
                 return 0, {}
             raise
-        latest = rows.agg(F.max("version")).first()[0] or 0
+        latest = (rows.agg(F.max("version")).first()[0] or 0) if version is None else version
         return latest, {r[MONTH]: r["folder"] for r in rows.filter(F.col("version") == latest).collect()}
 
-    def read_state(self, months: list[int] | None = None) -> DataFrame | None:
-        """Stored current extracts, optionally only of some start months."""
-        _, placement = self.manifest()
+    def read_state(self, months: list[int] | None = None, version: int | None = None) -> DataFrame | None:
+        """Stored current extracts, optionally only of some start months, or as of an earlier version."""
+        _, placement = self.manifest(version)
         by_folder: dict[str, list[int]] = {}
         for month, folder in placement.items():
             if months is None or month in months:

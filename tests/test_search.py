@@ -170,3 +170,22 @@ def test_hybrid_search_matches(spark, odd, dense_weight, threshold):
     want = sorted(want)
     assert [g[:5] for g in got] == [w[:5] for w in want]
     assert all(g[5] == pytest.approx(w[5], abs=1e-4) for g, w in zip(got, want))
+
+
+def test_best_entries_match_plain_version(spark, data_root, monkeypatch):
+    from loanlens.plans import entry_ranking
+    monkeypatch.setattr(entry_ranking, "ENTRIES", 40)
+    monkeypatch.setattr(entry_ranking, "QUESTIONS", 30)
+    monkeypatch.setattr(entry_ranking, "AT_ONCE", 7)
+    root = os.path.join(data_root, "odd")
+    files = [r.asDict() for r in read_table(spark, root, "knowledge_files").collect()]
+    docs = B.documents(*B.entries(files))
+    tfs, weights = B.index(docs)
+    meta = {key: (kind, category) for key, kind, category, _ in docs}
+    want = {}
+    for r in S.questions(spark, root).collect():
+        found = {(kind, category, name) for _, kind, category, name, _ in B.lexical_search(r["text"], docs, tfs, weights)}
+        scored = sorted((-round(s, 6), *meta[key], key[1], key[0]) for key, s in B.scores(r["text"], tfs, weights).items() if key[1] is not None)
+        for rank, (s, kind, category, name, file_name) in enumerate(scored[:10], 1):
+            want[r["request_id"], rank] = (file_name, kind, category, name, pytest.approx(-s, abs=2e-6), (kind, category, name) in found)
+    assert want and {(r["request_id"], r["rank"]): tuple(r)[2:] for r in S.best_of_all(spark, root).collect()} == want
