@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanlens.plans import glossary
-from loanlens.session import materialize, new_location
-from loanlens.sources.knowledge import ENTRY_COLUMNS, knowledge_categories, knowledge_entries, quarantine_report, write_quarantine
+from loanlens.session import new_location
+from loanlens.sources.knowledge import ENTRY_COLUMNS, current_snapshots, knowledge_entries, quarantine_report, write_quarantine
 from loanlens.sources.tables import read_table
+from loanlens.stored import replace_table
 
 
 def entries(spark: SparkSession, root: str) -> DataFrame:
@@ -16,9 +17,9 @@ def entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Write the knowledge entries as a table, and the ids of snapshots with bad bodies to a quarantine table."""
+    """Replace the stored knowledge entries, and the ids of snapshots with bad bodies to a quarantine table."""
     write_quarantine(read_table(spark, root, "knowledge_files"), new_location(spark, "knowledge_quarantine"))
-    return materialize(entries(spark, root), "knowledge_entries")
+    return replace_table(entries(spark, root), "knowledge_entries")
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
@@ -46,9 +47,8 @@ def branch_glossary_snapshot(spark: SparkSession, root: str, path: str | None =
     """Write the merged branch glossary as a new JSON snapshot and read it back."""
     stored = _stored(spark, root)
     merged = glossary.merge_glossary(stored, _fresh(spark, root))
-    cats = knowledge_categories(read_table(spark, root, "knowledge_files")).filter(
-        F.col("file_name") == glossary.GLOSSARY_FILE)
-    header = cats.select("title", "description")
+    header = (current_snapshots(read_table(spark, root, "knowledge_files"))
+              .filter(F.col("file_name") == glossary.GLOSSARY_FILE).select("title", "description"))
     doc = glossary.snapshot_document(merged, stored, header.select("title").scalar(),
                                      header.select("description").scalar())
     target = path or new_location(spark, "glossary_snapshots")

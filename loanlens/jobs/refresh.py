@@ -10,6 +10,7 @@ from loanlens.plans.glossary import GLOSSARY_FILE
 from loanlens.session import materialize, new_location
 from loanlens.sources.knowledge import ENTRY_COLUMNS, current_snapshots, knowledge_categories, knowledge_entries, write_quarantine
 from loanlens.sources.tables import read_table
+from loanlens.stored import replace_table
 
 
 def glossary_body(glossary: DataFrame) -> Column:
@@ -28,9 +29,9 @@ def refresh_context(spark: SparkSession, root: str) -> DataFrame:
 
     The refreshed glossary takes the place of the stored one's body before the
     entries are parsed and indexed, so new branches are found at once. Each run
-    writes new tables as a whole, so a rerun never adds rows to earlier ones.
+    replaces the stored tables as a whole, so a rerun never adds rows.
     """
-    glossary = materialize(knowledge.branch_glossary_snapshot(spark, root), "glossary")
+    glossary = replace_table(knowledge.branch_glossary_snapshot(spark, root), "glossary")
     body = F.when(F.col("file_name") == GLOSSARY_FILE, glossary_body(glossary)).otherwise(F.col("body"))
     files = materialize(current_snapshots(read_table(spark, root, "knowledge_files")).withColumn("body", body), "knowledge_files")
     write_quarantine(files, new_location(spark, "knowledge_quarantine"))
@@ -40,8 +41,8 @@ def refresh_context(spark: SparkSession, root: str) -> DataFrame:
         "glossary": glossary,
         "loans": loans.write_loans(spark, root),
         "leads": leads.write_leads(spark, root),
-        "entries": materialize(entries.select(*ENTRY_COLUMNS), "knowledge_entries"),
-        "postings": materialize(postings.select("file_name", "kind", "category", "name", "gram", "tf", "weight"), "search_index"),
+        "entries": replace_table(entries.select(*ENTRY_COLUMNS), "knowledge_entries"),
+        "postings": replace_table(postings.select("file_name", "kind", "category", "name", "gram", "tf", "weight"), "search_index"),
     }
     counts = [table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
               for name, table in tables.items()]

@@ -39,7 +39,8 @@ def test_grams_of_empty_and_null_text(spark):
     assert grams_of(spark, None) == []
 
 
-@pytest.mark.parametrize("items", [["a", "b"], [], ["it's"], ['say "x"'], ["back\\slash"], None])
+@pytest.mark.parametrize("items", [["a", "b"], [], ["it's"], ['say "x"'], ["back\\slash"], None,
+                                   ["a\xa0b", "\u200b'", "x\x1c\x7f\n", "\U0001f600 \U000e0001", "é語\u3000"]])
 def test_python_list_literal(spark, items):
     df = spark.createDataFrame([(items,)], "a array<string>")
     got = df.select(python_list_literal(F.col("a")).alias("s")).collect()[0]["s"]
