@@ -40,7 +40,7 @@ def token_pieces(documents: DataFrame, tokenizer: Broadcast, capacity: int = CAP
         cache, end = cache_for(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in slices(batches):
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), cache.encode(batch.column("text").to_pylist())):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), cache.encode(batch.column("text"))):
                 ids += end
                 n = len(ids) // 4
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]

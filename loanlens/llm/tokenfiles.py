@@ -123,7 +123,7 @@ def write_token_files(documents: DataFrame, tokenizer: Broadcast, end_id: int) -
                 system.create_dir(base, recursive=True)
                 out = system.open_output_stream(path)
                 writer, first = Writer(out), batch.column("doc_id")[0].as_py()
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), cache.encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), cache.encode(batch.column("text"))):
                 writer.add(doc_id, ids + end)
                 total += len(ids) // 4 + 1
         if writer is not None:
