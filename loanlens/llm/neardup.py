@@ -147,24 +147,40 @@ def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "lead").join(two, "node").mapInArrow(compare, "a bigint, b bigint, close boolean")
 
 
+def mixed_bands(keys: DataFrame) -> DataFrame:
+    """The rows (band, node, root) of bands whose members have several roots."""
+    mixed = keys.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("band")
+    return keys.join(mixed, "band")
+
+
+def paired_bands(keys: DataFrame) -> DataFrame:
+    """(band, node, root) with a key for every two bands of a node; a node has ``BANDS`` at most."""
+    held = keys.groupBy("node", "root").agg(F.sort_array(F.collect_set("band")).alias("bands"))
+    pairs = F.expr("flatten(transform(bands, (a, i) -> transform(slice(bands, i + 2, size(bands)), b -> xxhash64(a, b))))")
+    return held.select(F.explode(pairs).alias("band"), "node", "root")
+
+
 def families(sets: DataFrame) -> DataFrame:
     """(node, root) for sets (node, n_shingles, sketch) that look alike, chained.
 
-    First each set meets the smallest node of each of its bands. Bands whose
-    members are then in several families choose further leads, evenly among the
-    families, and more in each round. A member leaves a band once it has led it
-    or looks like a near copy of a lead: its own near copies in other families have
-    met that lead too, and look similar enough to it to join its family.
+    First each set meets the smallest node of each of its bands. After that, near
+    copies in different families share only bands whose members are in several
+    families, and two such bands at least but for one case in a million. So these
+    members are grouped anew by pairs of bands, which keeps sets apart that have
+    one band in common and little else. Groups that are still mixed choose further
+    leads, evenly among the families, and more in each round. A member leaves a
+    group once it has led it or looks like a near copy of a lead: its own near
+    copies in other families have met that lead too, and look similar enough to it
+    to join its family.
     """
     keys = band_keys(sets.withColumn("root", F.col("node")))
     # the leads are found before the shuffle, and a join splits a band that many share
     smallest = keys.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead < last")
     roots = connected(alike(keys.join(smallest, "band").filter("node <> lead").select("lead", "node").distinct(), sets))
-    left = band_keys(sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    left = paired_bands(mixed_bands(band_keys(sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))))
     most = LEADS
     while True:
-        mixed = left.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("band")
-        left = materialize(left.join(mixed, "band"))
+        left = materialize(mixed_bands(left))
         if left.isEmpty():
             return roots
         sizes = left.groupBy("band", "root").agg(F.count("*").alias("size"), F.min("node").alias("first"))

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from loanlens.llm.storage import materialize
-from loanlens.llm.tokens import cache_for
+from loanlens.llm.tokens import TEXT_BYTES, cache_for
 from loanlens.llm.words import slices
 
 CAPACITY = 2048
@@ -38,7 +38,7 @@ def token_pieces(documents: DataFrame, tokenizer: Broadcast, capacity: int = CAP
     """
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, end = cache_for(tokenizer), np.array([end_id], dtype="<u4").tobytes()
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT_BYTES):
             rows = []
             for doc, ids in zip(batch.column("doc_id").to_pylist(), cache.encode(batch.column("text"))):
                 ids += end

@@ -24,7 +24,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from loanlens.llm.storage import materialize, new_location, open_folder
-from loanlens.llm.tokens import cache_for
+from loanlens.llm.tokens import TEXT_BYTES, cache_for
 from loanlens.llm.words import slices
 
 MAGIC = b"IDPLANE1"
@@ -118,7 +118,7 @@ def write_token_files(documents: DataFrame, tokenizer: Broadcast, end_id: int) -
         task, writer, total, first = TaskContext.get(), None, 0, None
         system, base = open_folder(folder)
         path = f"{base}/{task.partitionId():06d}-{task.taskAttemptId()}.ids"
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT_BYTES):
             if writer is None:
                 system.create_dir(base, recursive=True)
                 out = system.open_output_stream(path)

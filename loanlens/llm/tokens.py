@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 from loanlens.llm.words import CODES, SPACE, span_hashes, text_bytes
 
 CACHED_PIECES = 4_000_000
+# Text encoded at once, so that a look through the cache serves many words.
+TEXT_BYTES = 2 << 20
 JOINED = 100
 
 ALPHANUMERIC = np.array([b < 128 and chr(b).isalnum() for b in range(256)])

@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
+KEPT_POWERS = 6 << 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -44,7 +45,7 @@ def powers(base: int, n: int) -> np.ndarray:
         known = np.full((n >> 20) + 1 << 20, base, dtype=np.uint64)
         known[0] = 1
         np.cumprod(known, out=known)
-        if n <= 3 * SLICE_BYTES:  # longer ones are rare
+        if n <= KEPT_POWERS:  # longer ones are rare
             _powers[base] = known
     return known[:n]
 

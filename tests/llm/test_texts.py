@@ -183,6 +183,43 @@ def test_near_copies_meet_behind_unlike_sets(spark):
     assert {tuple(r) for r in neardup.families(sets).select("node", "root").collect()} == {(100, 100), (101, 100)}
 
 
+def compared(monkeypatch) -> list[int]:
+    """Counts the pairs that are compared from now on."""
+    counts, alike = [], neardup.alike
+
+    def counting(pairs, sets):
+        counts.append(pairs.count())
+        return alike(pairs, sets)
+
+    monkeypatch.setattr(neardup, "alike", counting)
+    return counts
+
+
+def test_unlike_sets_with_a_common_band_cost_linear_work(spark, monkeypatch):
+    counts, rnd = compared(monkeypatch), np.random.default_rng(7)
+    for n in (500, 1000):
+        sketches = rnd.integers(0, 200, (n, neardup.REGISTERS)).astype(np.uint8)
+        sketches[:, :neardup.BAND_ROWS] = 7
+        rows = [(i, 500, sketch.tobytes()) for i, sketch in enumerate(sketches)]
+        assert neardup.families(spark.createDataFrame(rows, "node bigint, n_shingles bigint, sketch binary")).isEmpty()
+    assert sum(counts) <= 2 * 1500
+
+
+def test_letters_a_third_alike_lose_no_near_copy(spark, monkeypatch):
+    counts, rnd, n = compared(monkeypatch), np.random.default_rng(8), 3000
+    common = rnd.integers(0, 1 << 63, 100, dtype=np.uint64)  # made-up shingles that all letters share
+    letters = [np.concatenate([common, rnd.integers(0, 1 << 63, 100, dtype=np.uint64)]) for _ in range(n)]
+    copies = [np.concatenate([letter[:-10], rnd.integers(0, 1 << 63, 10, dtype=np.uint64)]) for letter in letters[:n // 10]]
+    sets = letters + copies
+    sizes = np.array([len(s) for s in sets])
+    sketches = neardup.registers(np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets), sizes)
+    rows = [(int(i), int(size), sketch.tobytes()) for i, size, sketch in zip(rnd.permutation(len(sets)), sizes, sketches)]
+    names = [r[0] for r in rows]
+    root = {r["node"]: r["root"] for r in neardup.families(spark.createDataFrame(rows, "node bigint, n_shingles bigint, sketch binary")).collect()}
+    assert all(root.get(names[i], -1) == root.get(names[n + i], -2) for i in range(len(copies)))
+    assert sum(counts) < 60 * n
+
+
 def test_repeated_lines_against_all_runs(documents, texts, nothing):
     own = {doc: lines.worded(text) for doc, text in texts.items()}
     seen, gone = set(), {doc: set() for doc in own}
