@@ -28,12 +28,12 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 
 
 def token_pieces(documents: DataFrame, tokenizer: Broadcast, capacity: int = CAPACITY, end_id: int = 0,
-                 with_ids: bool = False) -> DataFrame:
+                 with_ids: str | None = None) -> DataFrame:
     """Tokenize (doc_id, text) and cut what is longer than ``capacity`` tokens.
 
     One row per piece: its number, the ids before it, its length and the crc32
-    of its ids; ``with_ids`` adds the ids as little-endian unsigned 32-bit
-    integers. All pieces but the first have ``capacity`` tokens. A null or empty
+    of its ids as little-endian unsigned 32-bit integers; ``with_ids`` adds the
+    ids as integers of a NumPy type, such as ``<u2``. All pieces but the first have ``capacity`` tokens. A null or empty
     text is a piece holding only ``end_id``.
     """
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,12 +46,13 @@ def token_pieces(documents: DataFrame, tokenizer: Broadcast, capacity: int = CAP
                 edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for k, (lo, hi) in enumerate(zip(edges, edges[1:])):
                     part = ids[4 * lo:4 * hi]
-                    rows.append((doc, k, lo, hi - lo, zlib.crc32(part), part)[:5 + with_ids])
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids]
+                    row = doc, k, lo, hi - lo, zlib.crc32(part)
+                    rows.append((*row, np.frombuffer(part, "<u4").astype(with_ids).tobytes()) if with_ids else row)
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * bool(with_ids)]
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    return documents.select("doc_id", "text").mapInArrow(tokenize, PIECES + ", ids binary" * with_ids)
+    return documents.select("doc_id", "text").mapInArrow(tokenize, PIECES + ", ids binary" * bool(with_ids))
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +154,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_RO
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The packed sequences themselves: (sequence_id, ids), from pieces that carry their ``ids``."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate(parts, F.lit(b"").cast("binary"), lambda done, p: F.concat(done, p["ids"]))
-    return packed.groupBy("sequence_id").agg(joined.alias("ids"))
+    """The packed sequences themselves: (sequence_id, doc_ids, ids), from pieces that carry their ``ids``."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    joined = F.aggregate("parts", F.lit(b"").cast("binary"), lambda done, p: F.concat(done, p["ids"]))
+    return packed.groupBy("sequence_id").agg(parts).select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), joined.alias("ids"))
+
+
+def shuffled_sequences(pieces: DataFrame, capacity: int = CAPACITY, seed: int = 0) -> DataFrame:
+    """Pack pieces that carry their ``ids`` and return the sequences of :func:`sequences` in random order.
+
+    Packing moves only the pieces' lengths. Sequences are dealt to partitions by a
+    hash, and by another one within each, so a document's length says nothing
+    about its place.
+    """
+    stored = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
+    placed = pack(stored.select("row", "doc_id", "length"), capacity).drop("length")
+    filled = sequences(stored.select("row", "ids").join(placed, "row"))
+    return filled.sortWithinPartitions(F.xxhash64("sequence_id", F.lit(seed)))

@@ -60,7 +60,7 @@ def nothing(spark):
 def test_tokens_fill_sequences_without_gaps(spark, documents, texts, nothing):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer, shared = Tokenizer.from_file(path), share(spark, path)
-    pieces = packing.token_pieces(documents, shared, capacity=256, with_ids=True)
+    pieces = packing.token_pieces(documents, shared, capacity=256, with_ids="<u4")
     placed = packing.pack(pieces, capacity=256, group_rows=50).collect()
     whole = {doc: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for doc, text in texts.items()}
     by_sequence, seen = {}, Counter()
