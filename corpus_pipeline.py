@@ -2,7 +2,7 @@
 
 Every stage takes (spark, docs, folder) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents. All stages but
-the last return the columns they were given.
+the last return the columns they were given. The last gives training sequences.
 """
 
 from __future__ import annotations
@@ -39,8 +39,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize and pack into sequences of 2,048 tokens."""
-    return packing.pack(packing.token_pieces(docs, share(spark, tokenizer_file("byte_bpe_50k.json"))))
+    """Tokenize and pack into sequences of up to 2,048 tokens, in random order.
+
+    A row is (sequence_id, doc_ids, ids): the documents in it, and the token ids as
+    little-endian unsigned 16-bit integers. Each document ends with id 0.
+    """
+    pieces = packing.token_pieces(docs, share(spark, tokenizer_file("byte_bpe_50k.json")), with_ids="<u2")
+    return packing.shuffled_sequences(pieces)
 
 
 STAGES = [
