@@ -30,7 +30,7 @@ REGISTERS = BANDS * BAND_ROWS
 RATIO = 1.1  # of neighbouring register values
 FAMILY = 0.5  # estimated similarity that puts two documents into one family
 CLOSE = 0.8  # estimated similarity from which on near copies of the one are in the family of the other
-LEADS = 16  # about as many per band in the second round, and so many times more in each later one
+LEADS = 4  # about as many per group in the second round, and so many times more in each later one
 BLOCK_SHINGLES = 2_000_000
 
 
@@ -165,9 +165,9 @@ def families(sets: DataFrame) -> DataFrame:
 
     First each set meets the smallest node of each of its bands. After that, near
     copies in different families share only bands whose members are in several
-    families, and two such bands at least but for one case in a million. So these
-    members are grouped anew by pairs of bands, which keeps sets apart that have
-    one band in common and little else. Groups that are still mixed choose further
+    families, and two such bands at least but for one case in a million. So members
+    of bands with many families are grouped anew by pairs of such bands, which keeps
+    sets apart that have one in common and little else. Mixed groups choose further
     leads, evenly among the families, and more in each round. A member leaves a
     group once it has led it or looks like a near copy of a lead: its own near
     copies in other families have met that lead too, and look similar enough to it
@@ -177,7 +177,9 @@ def families(sets: DataFrame) -> DataFrame:
     # the leads are found before the shuffle, and a join splits a band that many share
     smallest = keys.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead < last")
     roots = connected(alike(keys.join(smallest, "band").filter("node <> lead").select("lead", "node").distinct(), sets))
-    left = paired_bands(mixed_bands(band_keys(sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))))
+    mixed = materialize(mixed_bands(band_keys(sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))))
+    many = mixed.select("band", "root").distinct().groupBy("band").count().filter(F.col("count") > LEADS).select("band")
+    left = mixed.join(many, "band", "left_anti").unionByName(paired_bands(mixed.join(many, "band", "left_semi")))
     most = LEADS
     while True:
         left = materialize(mixed_bands(left))
