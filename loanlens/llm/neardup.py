@@ -193,13 +193,15 @@ def families(sets: DataFrame) -> DataFrame:
         # within its own family a member meets one lead, which is enough to settle it
         met = materialize(members.join(leads, "band").filter("""
             IF(root = lead_root, lead = first AND lead <> node, lead < node OR NOT leading)""")
-            .select("band", "lead", "node", F.expr("root <> lead_root").alias("apart")))
+            .select("band", "lead", "node", "root", "lead_root"))
         found = materialize(alike(met.select("lead", "node").distinct(), sets))
         pairs = found.withColumnsRenamed({"a": "lead", "b": "node"})
-        new = met.filter("apart").join(pairs, ["lead", "node"]).select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
-        # one link for each member stands for all earlier ones
-        known = roots.filter("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-        roots = connected(known.unionByName(new.select("a", "b")))
+        # families join as a whole, by one link for every two of them
+        apart = met.filter("root <> lead_root").join(pairs, ["lead", "node"])
+        joined = connected(apart.select(F.col("lead_root").alias("a"), F.col("root").alias("b")).distinct())
+        moved = roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
+        roots = materialize(moved.select("node", F.coalesce("new", "root").alias("root"))
+                            .unionByName(joined.join(roots, "node", "left_anti")))
         settled = met.join(pairs.filter("close"), ["lead", "node"]).select("band", "node")
         left = (members.filter("NOT leading").select("band", "node").join(settled, ["band", "node"], "left_anti")
                 .join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root")))
