@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanlens.operators import aggregate as agg
 from loanlens.operators import derive, filters, ordering
-from loanlens.plans import history, outcomes, reports
+from loanlens.plans import history, outcomes, reports, shifts
 from loanlens.plans.loans import LOANS_COLUMNS, loans_table
 from loanlens.sources.tables import read_table
 from loanlens.stored import replace_table
@@ -265,3 +265,8 @@ def write_history(spark: SparkSession, root: str) -> DataFrame:
 def open_loans_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Open loans per branch and stage at every month end, as known on that day."""
     return history.month_end_open_loans(history.loan_history(read_table(spark, root, "loan_files")), last_extract(spark, root))
+
+
+def shifts_of_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a branch's closed volume moved to a new level."""
+    return shifts.volume_shifts(monthly_closed(spark, root))
