@@ -176,7 +176,10 @@ def families(sets: DataFrame) -> DataFrame:
     keys = band_keys(sets.withColumn("root", F.col("node")))
     # the leads are found before the shuffle, and a join splits a band that many share
     smallest = keys.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead < last")
-    roots = connected(alike(keys.join(smallest, "band").filter("node <> lead").select("lead", "node").distinct(), sets))
+    found = alike(keys.join(smallest, "band").filter("node <> lead").select("lead", "node").distinct(), sets)
+    # a node has a lead for each band at most; linking all to the least of them leaves far fewer links
+    held = found.groupBy("b").agg(F.min("a").alias("a"), F.array_append(F.collect_set("a"), F.col("b")).alias("others"))
+    roots = connected(held.select("a", F.explode("others").alias("b")).filter("a <> b").distinct())
     mixed = materialize(mixed_bands(band_keys(sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))))
     many = mixed.select("band", "root").distinct().groupBy("band").count().filter(F.col("count") > LEADS).select("band")
     left = mixed.join(many, "band", "left_anti").unionByName(paired_bands(mixed.join(many, "band", "left_semi")))
