@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanlens.operators import aggregate as agg
 from loanlens.operators import derive, filters, ordering
-from loanlens.plans import history, outcomes, reports, shifts
+from loanlens.plans import drift, history, network, outcomes, reports, shifts
 from loanlens.plans.loans import LOANS_COLUMNS, loans_table
 from loanlens.sources.tables import read_table
 from loanlens.stored import replace_table
@@ -270,3 +270,13 @@ def open_loans_by_month(spark: SparkSession, root: str) -> DataFrame:
 def shifts_of_volume(spark: SparkSession, root: str) -> DataFrame:
     """Months in which a branch's closed volume moved to a new level."""
     return shifts.volume_shifts(monthly_closed(spark, root))
+
+
+def drift_of_columns(spark: SparkSession, root: str) -> DataFrame:
+    """How far each numeric loans column moved from month to month; the months' sketches are stored for later comparisons."""
+    return drift.column_drift(replace_table(drift.monthly_sketches(loans(spark, root), "started_date"), "loan_sketches"))
+
+
+def ranked_agents(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers' and sellers' agents, scored by the closed volume that reaches them through shared loans."""
+    return network.agent_network(loans(spark, root))
