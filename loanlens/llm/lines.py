@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from loanlens.llm.storage import materialize
-from loanlens.llm.words import slices
+from loanlens.llm.words import free_name, numbered_columns, slices
 
 MIN_WORDS = 5
 SPACES = r"[\x20\x09-\x0D]+"
@@ -68,15 +68,16 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, drop
     that repeat a doc_id and its text are one document. ``drop_emptied`` drops
     the documents of which no line is left.
     """
-    removed = repeated_lines(documents, min_words).withColumnsRenamed({"doc_id": "_doc_id", "removed": "_removed"})
-    joined = documents.join(removed, F.col("doc_id") == F.col("_doc_id"), "left").drop("_doc_id")
     names = documents.columns
+    doc, lost = free_name(names, "cut_doc"), free_name(names, "cut_lines")
+    removed = repeated_lines(documents, min_words).withColumnsRenamed({"doc_id": doc, "removed": lost})
+    joined = documents.join(removed, F.col("doc_id") == F.col(doc), "left").drop(doc)
     at = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            gone = batch.column("_removed").to_pylist()
-            texts = batch.column("text").to_pylist()
+        for batch in slices(batches, f"c{at}"):
+            gone = batch.columns[-1].to_pylist()
+            texts = batch.column(at).to_pylist()
             for i, numbers in enumerate(gone):
                 if numbers:
                     out = set(numbers)
@@ -86,4 +87,4 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, drop
             kept = pa.array([not (drop_emptied and numbers and not text) for numbers, text in zip(gone, texts)], pa.bool_())
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(kept)
 
-    return joined.select(*names, "_removed").mapInArrow(cut, documents.schema)
+    return numbered_columns(joined).mapInArrow(cut, documents.schema)

@@ -52,11 +52,12 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, s
     An empty text counts as one character. An empty table stays empty.
     """
     steps = materialize(source_rates(documents, weights, smoothing).filter("rate > 0")
-                        .select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")))
+                        .select("source", poisson_steps(F.col("rate")).alias("steps")))
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    copies = F.size(F.filter("_steps", lambda sums: sums < F.col("_chance")))
-    chosen = (documents.withColumn("_chance", chance).join(steps, F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("_copies", copies).filter("_copies > 0")
-              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-              .select(*documents.columns, F.xxhash64("doc_id", "_copy", F.lit(seed + 1)).alias("_order")))
-    return chosen.repartition("_order").sortWithinPartitions("_order").drop("_order")
+    copies = F.size(F.filter("steps", lambda sums: sums < F.col("chance")))
+    # each row travels as one column, so that its own columns may have any names
+    chosen = (documents.select(F.struct("*").alias("row"), chance.alias("chance")).join(steps, F.col("row.source").eqNullSafe(F.col("source")))
+              .select("row", copies.alias("copies")).filter("copies > 0")
+              .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+              .select("row", F.xxhash64("row.doc_id", "copy", F.lit(seed + 1)).alias("order")))
+    return chosen.repartition("order").sortWithinPartitions("order").select("row.*")

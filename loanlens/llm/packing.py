@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from loanlens.llm.storage import materialize
 from loanlens.llm.tokens import TEXT_BYTES, cache_for
-from loanlens.llm.words import slices
+from loanlens.llm.words import numbered_columns, slices
 
 CAPACITY = 2048
 GROUP_ROWS = 20_000
@@ -113,7 +113,7 @@ def packer(capacity: int, turn: int, names: list[str]) -> Callable[[tuple[pa.Sca
         again = place == fill.argmin() if certified else np.ones(len(place), dtype=bool)
         again &= fill[place] < capacity
         first = np.arange(len(lengths)) == 0
-        out = {"sequence_id": ids, "offset": offsets, "_open": again, "_saved": np.where(first, saved, 0)}
+        out = {"sequence_id": ids, "offset": offsets, "open": again, "saved": np.where(first, saved, 0)}
         for name, values in out.items():
             at = table.schema.get_field_index(name)
             table = (table.append_column(name, pa.array(values)) if at < 0
@@ -130,27 +130,28 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_RO
     are kept, except ones called sequence_id or offset, which are replaced. An
     empty table stays empty. Repeated rows are packed as often as they occur.
     """
-    kept = pieces.drop("sequence_id", "offset")
+    own = pieces.drop("sequence_id", "offset")
+    kept = numbered_columns(own).withColumn("length", F.col(f"c{own.columns.index('length')}"))
     schema = kept.select("*", F.lit(0).cast("bigint").alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"),
-                         F.lit(True).alias("_open"), F.lit(0).cast("bigint").alias("_saved")).schema
+                         F.lit(True).alias("open"), F.lit(0).cast("bigint").alias("saved")).schema
     pool = materialize(kept.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")}))
     settled = []
     for turn in range(rounds):
         groups = max(1, math.ceil(pool.count() / group_rows))
-        dealt = pool.select("*", F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(groups)).alias("_group"))
-        placed = materialize(dealt.groupBy("_group").applyInArrow(packer(capacity, turn, schema.names), schema))
-        saved = placed.agg(F.sum("_saved")).first()[0] or 0
+        dealt = pool.select("*", F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(groups)).alias("group"))
+        placed = materialize(dealt.groupBy("group").applyInArrow(packer(capacity, turn, schema.names), schema))
+        saved = placed.agg(F.sum("saved")).first()[0] or 0
         if groups == 1 or turn and not saved or turn == rounds - 1:
             settled.append(placed)
             break
-        settled.append(placed.filter(~F.col("_open")))
-        pool = placed.filter("_open").drop("_open", "_saved")
+        settled.append(placed.filter(~F.col("open")))
+        pool = placed.filter("open").drop("open", "saved")
         if pool.isEmpty():
             break
     packed = settled[0]
     for part in settled[1:]:
         packed = packed.unionByName(part)
-    return packed.drop("_open", "_saved")
+    return packed.drop("length", "open", "saved").toDF(*own.columns, "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

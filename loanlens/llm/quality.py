@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from loanlens.llm.words import BASE, CODES, SPACE, Words, mix, slices, span_hashes
+from loanlens.llm.words import BASE, CODES, SPACE, Words, mix, numbered_columns, slices, span_hashes
 
 SLOTS = 1 << 16
 LABELLED_DOCUMENTS = 4096
@@ -195,9 +195,12 @@ def verdicts(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 def keep_good(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     """The rows whose ``text`` is kept, with all their columns."""
     shared = documents.sparkSession.sparkContext.broadcast(weights)
+    names = documents.columns
+    at = names.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield batch.filter(pa.array(judged(batch.column("text"), shared.value)["kept"]))
+        for batch in slices(batches, f"c{at}"):
+            kept = pa.array(judged(batch.column(at), shared.value)["kept"])
+            yield pa.RecordBatch.from_arrays(batch.columns, names=names).filter(kept)
 
-    return documents.mapInArrow(keep, documents.schema)
+    return numbered_columns(documents).mapInArrow(keep, documents.schema)

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.sql import DataFrame
 
 BASE = 0x9E3779B97F4A7C15
 SLICE_BYTES = 1 << 19
@@ -136,6 +137,18 @@ def portions(batches: Iterator[pa.RecordBatch], separators: np.ndarray, ahead: i
             lo = hi
 
 
+def free_name(taken: list[str], name: str) -> str:
+    """``name``, lengthened until no column is called so."""
+    while name.lower() in (other.lower() for other in taken):
+        name += "_"
+    return name
+
+
+def numbered_columns(rows: DataFrame) -> DataFrame:
+    """The same columns called c0, c1, ...: Arrow functions can't take names with dots."""
+    return rows.toDF(*[f"c{i}" for i in range(len(rows.columns))])
+
+
 def next_separator(separators: np.ndarray, data: np.ndarray, at: int) -> int:
     """Place of the first separator from ``at`` on, or the end of the data."""
     while at < len(data):

@@ -5,10 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from loanlens.llm import packing
+from loanlens.llm import lines, mixing, packing, quality
 from loanlens.llm.storage import materialize
 from loanlens.llm.tokens import share, tokenizer_file
 
@@ -49,3 +50,18 @@ def test_length_does_not_tell_the_place(spark):
     rows = packing.shuffled_sequences(pieces).collect()
     place = [(i, doc) for i, row in enumerate(rows) for doc in row["doc_ids"]]
     assert abs(np.corrcoef(np.array(place).T)[0, 1]) < 0.15
+
+
+def test_extra_columns_may_have_any_name(spark):
+    taken = ["chance", "steps", "copies", "copy", "order", "row", "rate", "removed", "cut_doc", "Cut_Lines", "open", "saved", "group",
+             "size", "weight", "at", "line", "name", "a.b"]
+    rows = [(i, f"{i} same words in this line\nshared line of five words", "web", *[f"{c}{i}" for c in taken]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, " + ", ".join(f"`{c}` string" for c in taken))
+    want = {r[0]: r[3:] for r in rows}
+    for out in (mixing.mix_sources(docs), lines.remove_repeated_lines(docs)):
+        assert out.columns == docs.columns and all(tuple(r)[3:] == want[r["doc_id"]] for r in out.collect())
+    weights = np.zeros(3 * quality.SLOTS + 1, dtype=np.int64)
+    assert quality.keep_good(docs, weights).columns == docs.columns
+    packed = packing.pack(docs.withColumn("length", F.lit(900).cast("bigint")), 2048)
+    assert packed.columns == [*docs.columns, "length", "sequence_id", "offset"] and packed.select("sequence_id").distinct().count() == 20
+    assert all(tuple(r)[3:-3] == want[r["doc_id"]] for r in packed.collect())
