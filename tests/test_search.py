@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import brute_search as B
-from loanlens.functions.ngrams import char_ngrams, python_list_literal
+from loanlens.functions.ngrams import char_ngrams, gram_counts, python_list_literal
 from loanlens.jobs import search as S
 from loanlens.plans import search
 from loanlens.sources.knowledge import knowledge_categories, knowledge_entries
@@ -47,6 +48,12 @@ def test_python_list_literal(spark, items):
     assert got == repr(list(items or []))
 
 
+@pytest.mark.parametrize("text", ["", "a", "a bb ccc", "loan loan's l\u00f6an \U0001f600\U0001f600 \u8a9e"])
+def test_gram_counts_match_plain_version(text):
+    grams, counts = gram_counts(text)
+    assert dict(zip(grams, counts.tolist())) == Counter(B.grams(text)) and len(grams) == len(set(grams))
+
+
 def tiny_corpus(spark):
     docs = spark.createDataFrame(
         [(1, 0, "f", "definitions", "c", "d1", "a"), (1, 1, "f", "definitions", "c", "d2", "a a"),
@@ -73,6 +80,22 @@ def test_bm25_with_idf_hand_case(spark):
     assert got == {"d1": round(3.380282 * f, 6), "d2": round(3.692308 * f, 6)}
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_postings_group_no_grams(spark):
+    docs, _ = tiny_corpus(spark)
+    assert "Aggregate [file_id" not in plan_of(search.postings(docs))
+    assert "Aggregate [file_id" not in plan_of(search.inverse_document_frequency(docs))
+
+
+def test_scores_join_no_grams(spark):
+    docs, questions = tiny_corpus(spark)
+    plan = plan_of(search.lexical_scores(search.question_grams(questions), search.postings(docs)))
+    assert "Join Cross" in plan and "gram#" not in plan and "Aggregate" not in plan
+
+
 @pytest.fixture(scope="module")
 def odd(data_root):
     root = os.path.join(data_root, "odd")
