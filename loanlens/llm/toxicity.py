@@ -26,7 +26,6 @@ from loanlens.llm.words import SPACE, text_bytes
 LONGEST = 5  # characters in a run: the predicted one and those before it
 SHARED = 2  # runs of up to this many characters are counted over both classes
 DISCOUNT = 0.75
-LABELLED_DOCUMENTS = 1 << 14
 PASSAGE = 8
 SCALE = 1 << 16
 BINS = 1000
@@ -174,24 +173,20 @@ def passage_scores(documents: DataFrame, levels: list[Level]) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(score, "doc_id bigint, ratio double")
 
 
-def score(documents: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> DataFrame:
+def score(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Probability that each of (doc_id, text) is toxic: (doc_id, score).
 
     ``labels`` holds (doc_id, toxic 0/1). Two thirds of its documents are for the
-    models, which count at most ``most`` of them, half of each class if there are:
-    those with the smallest hashes of their ids. The other third calibrates, so
-    that scores of documents outside ``labels`` mean what they say. Null labels
-    and null ids are skipped.
+    models, which count all of them. The other third calibrates, so that scores of
+    documents outside ``labels`` mean what they say. Null labels and null ids are
+    skipped.
     A null or empty text scores as one without any toxic passage. Without labels
     of both classes all scores are near one half.
     """
     marked = labels.select("doc_id", "toxic").filter("doc_id IS NOT NULL AND toxic IN (0, 1)")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
-    ordinary, toxic = (marked.filter(~held & (F.col("toxic") == kind)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2)
-                       for kind in (0, 1))
-    texts = documents.select("doc_id", "text")
-    # at most `most` ids, whatever the size of the tables
-    counts = run_counts(texts.join(F.broadcast(ordinary.unionByName(toxic)), "doc_id")).toArrow()
+    # only the counts of different runs reach the driver, whatever the number of texts
+    counts = run_counts(documents.select("doc_id", "text").join(marked.filter(~held), "doc_id")).toArrow()
     levels = fit_models(*(counts.column(c).to_numpy() for c in ("run", "toxic", "ordinary")))
     scored = materialize(passage_scores(documents, levels))
     bins = (scored.join(marked.filter(held), "doc_id").groupBy(F.round(F.col("ratio") * BINS / 20).alias("bin"))

@@ -107,3 +107,11 @@ def test_copies_are_poisson(spark):
     for r in rates.select("rate", mixing.poisson_steps(F.col("rate")).alias("sums")).collect():
         chances = [b - a for a, b in zip([0, *r["sums"]], r["sums"])]
         assert abs(sum(chances) - 1) < 1e-6 and abs(sum(k * c for k, c in enumerate(chances)) - r["rate"]) < 1e-3 * r["rate"] + 1e-6
+
+
+def test_models_count_every_labelled_text(spark, monkeypatch):
+    documents = spark.range(15000).selectExpr("id AS doc_id", "'some plain text' AS text")
+    counted, count = [], toxicity.run_counts
+    monkeypatch.setattr(toxicity, "run_counts", lambda rows: counted.append(rows.count()) or count(rows))
+    toxicity.score(documents, documents.selectExpr("doc_id", "0 AS toxic"))
+    assert counted == [documents.filter("pmod(xxhash64(doc_id), 3) != 0").count()]
