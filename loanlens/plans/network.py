@@ -20,7 +20,7 @@ def agent_links(pairs: DataFrame) -> DataFrame:
         linked.select(F.col("two").alias("agent"), F.col("one").alias("other"), "volume"))
     weights = ways.groupBy("agent", "other").agg(F.sum("volume").cast("double").alias("weight"))
     totals = ways.groupBy("other").agg(F.sum("volume").cast("double").alias("total"))
-    return weights.join(totals, "other").select("agent", "other", (F.col("weight") / F.col("total")).alias("part"))
+    return weights.join(totals.hint("merge"), "other").select("agent", "other", (F.col("weight") / F.col("total")).alias("part"))
 
 
 def standings(links: DataFrame, passed_on: float = PASSED_ON, tolerance: float = TOLERANCE) -> DataFrame:
@@ -30,7 +30,9 @@ def standings(links: DataFrame, passed_on: float = PASSED_ON, tolerance: float =
     the rounds of plain repetition. It fits because links weigh the same in both
     directions, so that all eigenvalues are real. Once no equation is off by more
     than ``tolerance``, no standing is off by more than that part of itself. Every
-    few rounds are one job, whose result is written as a table.
+    few rounds are one job, whose result is written as a table. Its joins are merge
+    joins, as a broadcast in every round would pass all agents through the driver
+    again and again.
     """
     # an agent's own row travels with its links, so a round reads the last one once
     own = links.select("agent").distinct().select("agent", F.col("agent").alias("other"), F.lit(None).cast("double").alias("part"))
@@ -40,7 +42,7 @@ def standings(links: DataFrame, passed_on: float = PASSED_ON, tolerance: float =
     while off > tolerance:
         for _ in range(ROUNDS_A_TABLE):
             mine = F.col("part").isNull()
-            sums = (ways.join(state.withColumnRenamed("agent", "other"), "other").groupBy("agent")
+            sums = (ways.join(state.withColumnRenamed("agent", "other").hint("merge"), "other").groupBy("agent")
                     .agg((1 + passed_on * F.coalesce(F.sum(F.col("part") * F.col("standing")), F.lit(0.0))).alias("due"),
                          F.max(F.when(mine, F.col("standing"))).alias("standing"), F.max(F.when(mine, F.col("before"))).alias("before")))
             state = sums.select("agent", (weight * (F.col("due") - F.col("before")) + F.col("before")).alias("standing"),
@@ -66,7 +68,7 @@ def agent_network(loans: DataFrame, roles: tuple[str, str] = ("buyers_agent_name
     named = F.explode(F.array_distinct(F.array_compact(F.array("one", "two")))).alias("agent")
     agents = pairs.select(named, "loans", "volume").groupBy("agent").agg(F.sum("loans").alias("loans"), F.sum("volume").alias("volume"))
     # an agent without links gets the equal share alone, which is a standing of 1
-    ranked = materialize(agents.join(standings(agent_links(pairs)), "agent", "left").fillna(1.0, "standing"))
+    ranked = materialize(agents.join(standings(agent_links(pairs)).hint("merge"), "agent", "left").fillna(1.0, "standing"))
     total = ranked.agg(F.sum("standing").alias("total"))
     return ranked.select(F.col("agent").alias("agent_name"), "loans", F.col("volume").cast("decimal(28,2)").alias("volume"),
                          (F.col("standing") / total.scalar()).alias("score"))

@@ -10,7 +10,7 @@ import pytest
 
 from loanlens.jobs import loans as jobs
 from loanlens.plans.drift import column_drift, merged_sketches, monthly_sketches
-from loanlens.plans.network import agent_network
+from loanlens.plans.network import agent_links, agent_network
 
 
 def gap(a: np.ndarray, b: np.ndarray) -> float:
@@ -89,3 +89,9 @@ def test_scores_against_dense_matrix(spark):
     assert all(got[n]["score"] == pytest.approx(s, rel=1e-6) for n, s in want.items())
     assert {n: (got[n]["loans"], int(got[n]["volume"])) for n in ("p", "alone", "self")} == {"p": (2, 12), "alone": (2, 7), "self": (1, 9)}
     assert agent_network(table.limit(0)).isEmpty()
+
+
+def test_links_are_not_broadcast(spark):
+    pairs = spark.createDataFrame([("a", "b", 1), ("b", "c", 2)], "one string, two string, volume bigint")
+    plan = agent_links(pairs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
