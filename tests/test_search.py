@@ -96,6 +96,14 @@ def test_scores_join_no_grams(spark):
     assert "Join Cross" in plan and "gram#" not in plan and "Aggregate" not in plan
 
 
+def test_document_lengths_are_not_summed_for_each_gram(spark):
+    docs, _ = tiny_corpus(spark)
+    arrays = search.document_arrays(docs)
+    assert "aggregate(counts" not in plan_of(arrays)
+    weights = {r["name"]: sorted(round(w, 6) for w in r["weights"]) for r in arrays.collect()}
+    assert weights == {"d1": [1.126761] * 3, "d2": [1.230769] * 3, "d3": [1.126761] * 3}
+
+
 @pytest.fixture(scope="module")
 def odd(data_root):
     root = os.path.join(data_root, "odd")
