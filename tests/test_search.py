@@ -104,6 +104,18 @@ def test_document_lengths_are_not_summed_for_each_gram(spark):
     assert weights == {"d1": [1.126761] * 3, "d2": [1.230769] * 3, "d3": [1.126761] * 3}
 
 
+def test_only_the_best_entries_of_a_file_leave_it(spark):
+    docs = spark.createDataFrame([(1, i, "f", "definitions", "c", f"d{i}", "loan " * min(i, 5) + "x" * i) for i in range(1, 9)],
+                                 "file_id bigint, position int, file_name string, kind string, category string, name string, text string")
+    asked = search.question_arrays(spark.createDataFrame([(7, "loan"), (8, "xxxx")], "request_id bigint, text string"))
+    chosen = spark.createDataFrame([(7, 1), (8, 1)], "request_id bigint, file_id bigint")
+    found = lambda most: search.scores_in_files(asked, chosen, search.document_arrays(docs), most).collect()
+    every = found(8)
+    assert len(every) == 16
+    best = {q: sorted((r["score"], r["name"]) for r in every if r["request_id"] == q)[-3:] for q in (7, 8)}
+    assert {q: sorted((r["score"], r["name"]) for r in found(3) if r["request_id"] == q) for q in (7, 8)} == best
+
+
 @pytest.fixture(scope="module")
 def odd(data_root):
     root = os.path.join(data_root, "odd")
