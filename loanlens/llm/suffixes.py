@@ -32,8 +32,8 @@ DEPTH = 50
 ANCHOR = 16
 PLACE_BITS = 24
 SLICE_BYTES = 4 << 20
-GROUP_BYTES = 8 << 20
-SORTED_WINDOWS = 1 << 20
+GROUP_BYTES = 4 << 20
+SORTED_WINDOWS = 1 << 18
 # Occurrences of an anchor beyond which the text around it is dealt out window by window.
 COMMON = 20_000
 # Bytes of text per anchor that every task knows of; such anchors stay below a million.
@@ -209,7 +209,7 @@ def copied_spans(texts, anchors: DataFrame, often: np.ndarray, depth: int, range
         for i, (lo, hi, doc) in enumerate(zip(begin.tolist(), (begin + n + depth - 1).tolist(), docs.tolist())):
             piece = body[lo:hi]
             late[i] = seen.setdefault(piece, doc) < doc
-            pieces.append(piece)
+            pieces.append(b"" if late[i] else piece)
         for i in np.flatnonzero(single & ~late).tolist():
             owner[i] = zlib.crc32(pieces[i])
         fresh = np.flatnonzero(~late)
