@@ -7,13 +7,15 @@ import os
 from collections import Counter
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import brute_search as B
 from loanlens.functions.ngrams import char_ngrams, gram_counts, python_list_literal
 from loanlens.jobs import search as S
-from loanlens.plans import search
+from loanlens.plans import entry_ranking, search
 from loanlens.sources.knowledge import knowledge_categories, knowledge_entries
 from loanlens.sources.tables import read_table
 
@@ -233,3 +235,16 @@ def test_best_entries_match_plain_version(spark, data_root, monkeypatch):
         for rank, (s, kind, category, name, file_name) in enumerate(scored[:10], 1):
             want[r["request_id"], rank] = (file_name, kind, category, name, pytest.approx(-s, abs=2e-6), (kind, category, name) in found)
     assert want and {(r["request_id"], r["rank"]): tuple(r)[2:] for r in S.best_of_all(spark, root).collect()} == want
+
+
+def test_scores_of_grouped_grams_equal_sums_over_grams():
+    """Grams held by the same questions are scored together, also when their weights differ."""
+    asked = pa.table({"request_id": [1, 2, 3], "grams": [[10, 11, 12], [10, 11, 13], []], "weights": [[1.0, 2.5, 3.0], [1.0, 2.5, 0.5], []],
+                      "vector": pa.array([[], [], []], pa.list_(pa.float32()))}, schema=pa.schema(
+        [("request_id", pa.int64()), ("grams", pa.list_(pa.int64())), ("weights", pa.list_(pa.float64())), ("vector", pa.list_(pa.float32()))]))
+    docs = pa.table({"grams": pa.array([[11, 10, 99], [13], [11]]), "weights": pa.array([[0.5, 2.0, 7.0], [4.0], [1.0]]),
+                     "vector": pa.array([[], [], []], pa.list_(pa.float32()))})
+    questions = entry_ranking.grouped_grams(asked)
+    assert len(set(questions["q_group"].to_pylist())) == 3  # 10 and 11 are one
+    found = [lexical for _, lexical, _ in entry_ranking.products(entry_ranking.flattened(docs) | questions, at_once=2)]
+    assert np.concatenate(found).tolist() == [[3.25, 0.0, 2.5], [3.25, 2.0, 2.5], [0.0, 0.0, 0.0]]
