@@ -50,6 +50,11 @@ def anchor_codes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(mix(digits(data, at + 8)) ^ digits(data, at)) >> np.uint64(16)
 
 
+def dealt(codes: np.ndarray) -> np.ndarray:
+    """Evenly spread 32-bit numbers for anchors, whose codes are mostly small, as the smallest ones are chosen."""
+    return (mix(codes) >> np.uint64(32)).astype(np.int64)
+
+
 def anchored_runs(data: np.ndarray, bounds: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring windows with the same anchor: first window, number of windows, place of the anchor.
 
@@ -124,7 +129,7 @@ def repeated_anchors(documents: DataFrame, depth: int, ranges: int, parts: int,
                 known[edges[:-1]] = False
                 run[several & ~known] |= (np.diff(edges) << 16)[several[edges[:-1]]]
                 fresh = ~known
-                owner = ((codes[fresh] >> np.uint64(16)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+                owner = dealt(codes[fresh]) * ranges >> 32
                 spread = part_of(docs[known], parts) * ranges // parts
                 yield keyed_rows(sent, fresh=blocks(owner, codes[fresh].view(np.int64), docs[fresh], place[fresh], run[fresh]),
                                  known=blocks(spread, docs[known], place[known], run[known]))
@@ -204,7 +209,7 @@ def copied_spans(texts, anchors: DataFrame, often: np.ndarray, depth: int, range
         step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         docs, place, begin, shift = (np.repeat(c, times) + s * step for c, s in ((docs, 0), (place, 1), (begin, 1), (shift, -1)))
         n, single = np.repeat(np.where(single, 1, n), times), np.repeat(single, times)
-        owner = (np.repeat(codes, times) >> np.uint64(16)).astype(np.int64)
+        owner = np.repeat(dealt(codes), times)
         body, seen, late, pieces = data.tobytes(), {}, np.zeros(len(docs), dtype=bool), []
         for i, (lo, hi, doc) in enumerate(zip(begin.tolist(), (begin + n + depth - 1).tolist(), docs.tolist())):
             piece = body[lo:hi]

@@ -59,6 +59,13 @@ def test_long_texts_are_sampled_in_portions(monkeypatch):
     assert set().union(*[{(s + 1000 * i, p + 1000 * i) for s, p in both(*part)} for i, part in enumerate(cut)]) == both(first, n, anchor)
 
 
+def test_anchors_are_dealt_evenly():
+    data = np.random.default_rng(3).integers(97, 123, 200_000).astype(np.uint8)
+    _, _, anchor = suffixes.anchored_runs(data, np.array([0, len(data)]), 50)
+    shares = np.bincount(suffixes.dealt(suffixes.anchor_codes(data, anchor)) * 16 >> 32, minlength=16)
+    assert len(shares) == 16 and shares.max() < 1.2 * shares.mean()
+
+
 def test_rows_without_an_id_and_repeated_rows(spark):
     text = "made-up text that is longer than fifty bytes, so that a copy of it would go"
     rows = spark.createDataFrame([(text, None), (text, 4), (text, 4), (text, 9), (None, 3)], "text string, doc_id bigint")
