@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_search as B
-from loanlens.functions.ngrams import char_ngrams, gram_counts, python_list_literal
+from loanlens.functions.ngrams import char_ngrams, gram_counts, gram_hashes, hash_counts, python_list_literal
 from loanlens.jobs import search as S
 from loanlens.plans import entry_ranking, search
 from loanlens.sources.knowledge import knowledge_categories, knowledge_entries
@@ -56,6 +56,14 @@ def test_gram_counts_match_plain_version(text):
     assert dict(zip(grams, counts.tolist())) == Counter(B.grams(text)) and len(grams) == len(set(grams))
 
 
+@pytest.mark.parametrize("text", ["", "a", "a bb ccc", "loan loan's l\u00f6an \U0001f600\U0001f600 \u8a9e"])
+def test_hashed_grams_have_the_same_counts(text):
+    hashes, counts = hash_counts(text)
+    want = Counter(B.grams(text))
+    named = gram_hashes(pa.array(list(want), pa.string())).to_pylist()
+    assert dict(zip(hashes.view(np.int64).tolist(), counts.tolist())) == dict(zip(named, want.values()))
+
+
 def tiny_corpus(spark):
     docs = spark.createDataFrame(
         [(1, 0, "f", "definitions", "c", "d1", "a"), (1, 1, "f", "definitions", "c", "d2", "a a"),
@@ -106,6 +114,13 @@ def test_document_lengths_are_not_summed_for_each_gram(spark):
     assert weights == {"d1": [1.126761] * 3, "d2": [1.230769] * 3, "d3": [1.126761] * 3}
 
 
+def test_search_arrays_are_made_without_gram_texts(spark):
+    """Grams reach the scored arrays as hashes, and no array is gone through element by element."""
+    docs, questions = tiny_corpus(spark)
+    for arrays in search.document_arrays(docs), search.question_arrays(questions):
+        assert "xxhash64" not in plan_of(arrays) and "lambdafunction" not in plan_of(arrays)
+
+
 def test_only_the_best_entries_of_a_file_leave_it(spark):
     docs = spark.createDataFrame([(1, i, "f", "definitions", "c", f"d{i}", "loan " * min(i, 5) + "x" * i) for i in range(1, 9)],
                                  "file_id bigint, position int, file_name string, kind string, category string, name string, text string")
