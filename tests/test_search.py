@@ -121,6 +121,12 @@ def test_search_arrays_are_made_without_gram_texts(spark):
         assert "xxhash64" not in plan_of(arrays) and "lambdafunction" not in plan_of(arrays)
 
 
+def test_a_body_is_parsed_once(spark):
+    files = spark.createDataFrame([(1, "definitions", "a.json", "t", "d", "{}", 0)],
+                                  "file_id bigint, kind string, file_name string, title string, description string, body string, loaded_at bigint")
+    assert plan_of(knowledge_categories(files)).count("from_json") == 1
+
+
 def test_only_the_best_entries_of_a_file_leave_it(spark):
     docs = spark.createDataFrame([(1, i, "f", "definitions", "c", f"d{i}", "loan " * min(i, 5) + "x" * i) for i in range(1, 9)],
                                  "file_id bigint, position int, file_name string, kind string, category string, name string, text string")
