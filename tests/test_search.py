@@ -239,6 +239,14 @@ def test_hybrid_search_matches(spark, odd, dense_weight, threshold):
     assert all(g[5] == pytest.approx(w[5], abs=1e-4) for g, w in zip(got, want))
 
 
+def test_pair_scores_take_questions_by_id(spark, odd):
+    found = lambda every: {(r["request_id"], r["file_name"], r["name"]): round(r["score"], 6)
+                           for r in S.hybrid_pair_scores(spark, odd["root"], every).collect()}
+    whole = found(1)
+    want = {key: score for key, score in whole.items() if key[0] % 3 == 0}
+    assert 0 < len(want) < len(whole) and found(3) == want
+
+
 def test_best_entries_match_plain_version(spark, data_root, monkeypatch):
     from loanlens.plans import entry_ranking
     monkeypatch.setattr(entry_ranking, "ENTRIES", 40)
