loans_table_compare: compare two tables in one join

Symptom: comparing the stored loans table with its rebuild shuffled far more data than it read.
Evidence: the plan computed both tables twice, once for row digests and once for the values; on 300,000 extracts (0.04 GB) it read 1,200,000 rows, wrote 589 MB of shuffle data and read 883 MB.
Fix: compute each table once and join the whole rows by their key, so tables already grouped by that key aren't shuffled again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1473 -> 504 s, shuffle 5.75 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 0.78 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 4536 -> 1458 s, shuffle 35.00 -> 10.24 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 4.71 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1445 -> 542 s, shuffle 5.72 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 0.78 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 
@@ -9,19 +11,14 @@ def compare_tables(old: DataFrame, new: DataFrame, key: str = "loan_number") ->
     """Rows of two tables with the same columns that differ: (key, change, changed_columns).
 
     ``change`` is ``added``, ``removed`` or ``changed``. Null equals null and NaN
-    equals NaN. Only keys and row digests are shuffled for all rows; the values are
-    compared for rows whose digests differ.
+    equals NaN. Each table is computed once and its rows are joined by the key, so
+    tables that were grouped by the key aren't shuffled again.
     """
     others = [c for c in old.columns if c != key]
-    # nulls are passed over by the hash, so they are hashed by their places
-    digest = F.xxhash64(*others, F.array(*[F.col(c).isNull() for c in others])).alias("digest")
-    both = old.select(key, digest).join(new.select(key, digest.alias("new_digest")), key, "full")
-    unlike = both.filter(~F.col("digest").eqNullSafe(F.col("new_digest")))
-    change = F.when(F.col("digest").isNull(), "added").when(F.col("new_digest").isNull(), "removed").otherwise("changed")
-    found = unlike.select(key, change.alias("change"))
-    none = F.array().cast("array<string>")
-    changed = found.filter("change = 'changed'").select(key)
-    one, two = old.join(changed, key, "left_semi").alias("one"), new.join(changed, key, "left_semi").alias("two")
-    names = F.array_compact(F.array(*[F.when(~F.col(f"one.{c}").eqNullSafe(F.col(f"two.{c}")), F.lit(c)) for c in others]))
-    pairs = one.join(two, key).select(key, F.lit("changed").alias("change"), names.alias("changed_columns")).filter(F.size("changed_columns") > 0)
-    return found.filter("change <> 'changed'").select(key, "change", none.alias("changed_columns")).unionByName(pairs)
+    both = old.withColumn("_present", F.lit(True)).alias("one").join(new.withColumn("_present", F.lit(True)).alias("two"), key, "full")
+    same = {c: F.col(f"one.{c}").eqNullSafe(F.col(f"two.{c}")) for c in ("_present", *others)}
+    unlike = both.filter(~reduce(lambda a, b: a & b, same.values()))
+    names = F.array_compact(F.array(*[F.when(~same[c], F.lit(c)) for c in others]))
+    change = F.when(F.col("one._present").isNull(), "added").when(F.col("two._present").isNull(), "removed").otherwise("changed")
+    changed = F.when(same["_present"], names).otherwise(F.array().cast("array<string>"))
+    return unlike.select(key, change.alias("change"), changed.alias("changed_columns"))

@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens.plans.compare import compare_tables
 from loanlens.plans.shifts import level_runs, volume_shifts
@@ -48,3 +49,18 @@ def test_differences_by_hand(spark):
     assert got == {"2": ("changed", ["a", "b"]), "3": ("changed", ["a", "c"]), "4": ("removed", []), "5": ("added", [])}
     assert sorted(r["change"] for r in compare_tables(new, old).collect()) == ["added", "changed", "changed", "removed"]
     assert compare_tables(old, old).isEmpty()
+
+
+def test_differences_of_null_and_repeated_keys(spark):
+    old = spark.createDataFrame([(None, "x"), ("1", "x"), ("1", "y"), ("2", None), ("3", None)], "loan_number string, a string")
+    new = spark.createDataFrame([(None, "x"), ("1", "x"), ("2", None), ("4", None)], "loan_number string, a string")
+    got = sorted((r["loan_number"] or "", r["change"], r["changed_columns"]) for r in compare_tables(old, new).collect())
+    assert got == [("", "added", []), ("", "removed", []), ("1", "changed", ["a"]), ("3", "removed", []), ("4", "added", [])]
+    keys = compare_tables(old.select("loan_number"), new.select("loan_number"))
+    assert sorted((r["loan_number"] or "", r["change"]) for r in keys.collect()) == [("", "added"), ("", "removed"), ("3", "removed"), ("4", "added")]
+
+
+def test_grouped_tables_are_shuffled_once(spark):
+    one, two = (spark.range(40).groupBy((F.col("id") % n).alias("loan_number")).agg(F.max("id").alias("a")) for n in (7, 9))
+    plan = compare_tables(one, two)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2
