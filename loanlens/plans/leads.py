column_profile: shuffle loans and leads as plain rows

Symptom: profiling the loans and leads tables shuffled far more data than it read.
Evidence: the newest extract of a loan was chosen by one aggregate per column, each sending its own copy of the extract's time; leads sent a flag with every column. On 0.05 GB that wrote and read 182 MB of shuffle data.
Fix: rank whole rows by time and keep the first of each loan or lead, on every task before the shuffle and once more after it. All jobs over these two tables use the same step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 583 -> 445 s, shuffle 1.78 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 1664 -> 1091 s, shuffle 10.83 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 582 -> 406 s, shuffle 1.78 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from loanlens.functions.money import MONEY, money
 from loanlens.operators.joins import broadcast_if_small
+from loanlens.operators.ordering import top_k_per_group
 
 LEADS_COLUMNS = (
     "lead_id", "lead_cost", "is_blend_lead", "lead_source_name", "created_date",
@@ -43,7 +44,8 @@ def leads_table(lead_records: DataFrame, lead_sources: DataFrame, lead_owners: D
     two dimension tables are broadcast only after their row counts are checked.
     """
     start = F.lit(dt.datetime(since_year, 1, 1)).cast("timestamp_ntz")
-    leads = lead_records.filter(F.col("created_at") >= start).dropDuplicates(["lead_id"])
+    leads = top_k_per_group(lead_records.filter(F.col("created_at") >= start), "lead_id", "created_at", 1,
+                            rank_col="_place", keep_null_keys=True)
     sources = broadcast_if_small(
         lead_sources.select(F.col("source_id").alias("_source_id"),
                             F.col("source_name").alias("lead_source_name")),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from loanlens.functions.money import MONEY, money, percent_of, rate
+from loanlens.operators.ordering import top_k_per_group
 
 # Milestone date columns of the loans table and the raw timestamps they come from.
 MILESTONE_SOURCES = {
@@ -62,15 +63,15 @@ def current_extracts(loan_files: DataFrame, key: str = "loan_number",
                      version: str = "extracted_at") -> DataFrame:
     """One row per loan: the values of its extract with the greatest ``version``.
 
-    Exact repeats of an extract collapse into one. Each column is its own
-    ``max_by`` aggregate, so Catalyst drops the aggregates a later step does not
-    use and the Parquet scan reads only the columns a report needs. Spark
-    reduces each task's extracts before the shuffle on the loan key; a loan has
-    only a handful of extracts, so no group is large.
+    Exact repeats of an extract collapse into one. Whole rows are ranked, so an
+    extract is shuffled with one copy of its version, and columns that a later
+    step doesn't use are pruned down to the Parquet scan. Each task keeps only
+    its newest extract of a loan before the shuffle on the loan key. An extract
+    without a version never counts; a loan that has no other keeps its key alone.
     """
-    order = F.col(version)
-    others = [c for c in loan_files.columns if c != key]
-    return loan_files.groupBy(key).agg(*[F.max_by(F.col(c), order).alias(c) for c in others])
+    counts = F.col(version).isNotNull()
+    rows = loan_files.select(key, *[F.when(counts, F.col(c)).alias(c) for c in loan_files.columns if c != key])
+    return top_k_per_group(rows, key, version, 1, rank_col="_place", keep_null_keys=True).drop("_place")
 
 
 def _retail(channel: Column, retail_label: str) -> Column:

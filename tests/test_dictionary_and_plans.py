@@ -6,11 +6,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from loanlens.jobs import leads as L
 from loanlens.jobs import loans as J
 from loanlens.jobs import search as S
 from loanlens.sources.dictionary import LEADS_DICTIONARY, LOANS_DICTIONARY, conform, describe_view
 from loanlens.plans.leads import LEADS_COLUMNS
-from loanlens.plans.loans import LOANS_COLUMNS
+from loanlens.plans.loans import LOANS_COLUMNS, current_extracts
 
 
 def plan_of(df) -> str:
@@ -65,3 +66,18 @@ def test_top_k_is_cut_before_the_shuffle(spark, data_root):
     df = J.largest_per_branch(spark, os.path.join(data_root, "sf0.01"))
     df.collect()
     assert "WindowGroupLimit" in plan_of(df)
+
+
+def test_loans_and_leads_are_shuffled_as_plain_rows(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    for df in (J.loans(spark, root), L.leads(spark, root)):
+        plan = plan_of(df)
+        assert "Aggregate" not in plan and plan.count("WindowGroupLimit") == 2
+
+
+def test_current_extracts_of_odd_rows(spark):
+    rows = [("1", "old", 1), ("1", "new", 2), ("1", "new", 2), ("1", "undated", None), ("2", "undated", None), (None, "a", 1), (None, "b", 2), ("3", None, 5)]
+    files = spark.createDataFrame(rows, "loan_number string, a string, extracted_at int")
+    got = {tuple(r) for r in current_extracts(files).collect()}
+    assert got == {("1", "new", 2), ("2", None, None), (None, "b", 2), ("3", None, 5)}
+    assert current_extracts(files).count() == 4 and current_extracts(files.limit(0)).isEmpty()
