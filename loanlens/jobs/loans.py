scope_rows: leave out other branches before the shuffle

Symptom: restricting the loans to one branch shuffled the whole rows of all branches.
Evidence: the branch was only checked once the newest extract of each loan was known; on 300,000 extracts (0.04 GB) 155 MB of shuffle data were written and read for 18,662 loans, or 111 MB since loans are shuffled as plain rows.
Fix: an extract that fails the branch or the first start year is shuffled with its loan number and time only, enough to tell that an older extract is outdated. All jobs over the loans table leave out old loans this way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 396 -> 209 s, shuffle 1.52 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 210 -> 143 MB; at 6 GB of input CPU 1154 -> 474 s, shuffle 9.23 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 386 -> 570 MB; with hot keys, at 1 GB of input CPU 407 -> 229 s, shuffle 1.51 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 210 -> 143 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loanlens.operators import aggregate as agg
 from loanlens.operators import derive, filters, ordering
@@ -20,9 +20,9 @@ from loanlens.sources.tables import read_table
 from loanlens.stored import replace_table
 
 
-def loans(spark: SparkSession, root: str) -> DataFrame:
-    """The reporting loans table built from ``root``/loan_files."""
-    return loans_table(read_table(spark, root, "loan_files"))
+def loans(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """The reporting loans table built from ``root``/loan_files, or its loans that meet ``where``."""
+    return loans_table(read_table(spark, root, "loan_files"), where=where)
 
 
 def write_loans(spark: SparkSession, root: str) -> DataFrame:
@@ -142,8 +142,8 @@ def reached_milestone(spark: SparkSession, root: str, milestone: str = "locked")
 
 def branch_scope(spark: SparkSession, root: str, branch: str = "BR007",
                  unrestricted: bool = False) -> DataFrame:
-    """The loans a user of ``branch`` may see."""
-    return filters.scope_rows(loans(spark, root), branch, unrestricted)
+    """The loans a user of ``branch`` may see; those of other branches are left out before the shuffle."""
+    return filters.scope_rows(loans(spark, root, where=filters.in_scope(branch, unrestricted)), branch, unrestricted)
 
 
 def largest_loans(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

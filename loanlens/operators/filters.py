@@ -66,6 +66,13 @@ def filter_rows(df: DataFrame, column: str, condition: str, value=None) -> DataF
     return df.filter(predicate(df, column, condition, value))
 
 
+def in_scope(branch: str | None, unrestricted: bool = False, column: str = "branch_code") -> Column:
+    """The condition by which :func:`scope_rows` keeps a row."""
+    if unrestricted:
+        return F.lit(True)
+    return F.lit(False) if branch is None else F.col(column) == F.lit(branch)
+
+
 def scope_rows(df: DataFrame, branch: str | None, unrestricted: bool = False,
                column: str = "branch_code") -> DataFrame:
     """Restrict a dataset to one branch before any other operation.
@@ -73,11 +80,7 @@ def scope_rows(df: DataFrame, branch: str | None, unrestricted: bool = False,
     Matching is exact; a null ``branch`` matches nothing. An unrestricted user
     sees every row. This is row scoping for reporting, not access control.
     """
-    if unrestricted:
-        return df
-    if branch is None:
-        return df.filter(F.lit(False))
-    return df.filter(F.col(column) == F.lit(branch))
+    return df if unrestricted else df.filter(in_scope(branch, column=column))
 
 
 def scope_rows_by_grants(df: DataFrame, grants: DataFrame, column: str = "branch_code",

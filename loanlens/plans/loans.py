@@ -60,7 +60,7 @@ PROFIT_COLUMNS = ("loan_level_expenses", "loan_level_revenue", "commission_expen
 
 
 def current_extracts(loan_files: DataFrame, key: str = "loan_number",
-                     version: str = "extracted_at") -> DataFrame:
+                     version: str = "extracted_at", where: Column | None = None) -> DataFrame:
     """One row per loan: the values of its extract with the greatest ``version``.
 
     Exact repeats of an extract collapse into one. Whole rows are ranked, so an
@@ -68,9 +68,13 @@ def current_extracts(loan_files: DataFrame, key: str = "loan_number",
     step doesn't use are pruned down to the Parquet scan. Each task keeps only
     its newest extract of a loan before the shuffle on the loan key. An extract
     without a version never counts; a loan that has no other keeps its key alone.
+
+    With ``where``, a condition on an extract, loans whose current extract fails
+    it keep only key and version. Extracts that fail it can still outdate others,
+    so they are shuffled too, but without their values.
     """
-    counts = F.col(version).isNotNull()
-    rows = loan_files.select(key, *[F.when(counts, F.col(c)).alias(c) for c in loan_files.columns if c != key])
+    wanted = F.col(version).isNotNull() if where is None else F.col(version).isNotNull() & where
+    rows = loan_files.select(*[F.col(c) if c in (key, version) else F.when(wanted, F.col(c)).alias(c) for c in loan_files.columns])
     return top_k_per_group(rows, key, version, 1, rank_col="_place", keep_null_keys=True).drop("_place")
 
 
@@ -78,6 +82,10 @@ def _retail(channel: Column, retail_label: str) -> Column:
     return F.lower(F.trim(channel)) == F.lit(retail_label.lower())
 
 
+def _started_since(year: int) -> Column:
+    return F.col("file_started_at") >= F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp")
+
+
 def shape_loans(current: DataFrame, since_year: int = 2020, retail_label: str = "Retail",
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Turn current extracts into loans-table rows (see module docstring).
@@ -85,8 +93,7 @@ def shape_loans(current: DataFrame, since_year: int = 2020, retail_label: str =
     ``keep`` names extra raw columns (for example :data:`PROFIT_COLUMNS`) to carry
     along after the reporting columns, money columns as decimals.
     """
-    start = F.lit(f"{since_year:04d}-01-01 00:00:00").cast("timestamp")
-    rows = current.filter(F.col("file_started_at") >= start)
+    rows = current.filter(_started_since(since_year))
     exprs: dict[str, Column] = {}
     for out, src in MILESTONE_SOURCES.items():
         exprs[out] = F.to_date(F.col(src))
@@ -107,16 +114,19 @@ def shape_loans(current: DataFrame, since_year: int = 2020, retail_label: str =
 
 
 def loans_table(loan_files: DataFrame, since_year: int = 2020, retail_label: str = "Retail",
-                keep: tuple[str, ...] = ()) -> DataFrame:
+                keep: tuple[str, ...] = (), where: Column | None = None) -> DataFrame:
     """Build the reporting loans table from raw loan-file extracts.
 
     Keeps each loan's current extract, then loans whose file was started in
     ``since_year`` or later. Dates are the calendar dates of the milestone
     timestamps; milestone volumes are the amount when the milestone is reached
     and 0 otherwise; ``front_end_net`` applies to closed retail loans and
-    ``back_end_net`` to all closed loans, both exact to the cent.
+    ``back_end_net`` to all closed loans, both exact to the cent. ``where``, a
+    condition on the raw columns of the current extract, leaves out other loans
+    before they are shuffled.
     """
-    return shape_loans(current_extracts(loan_files), since_year, retail_label, keep)
+    wanted = _started_since(since_year) if where is None else _started_since(since_year) & where
+    return shape_loans(current_extracts(loan_files, where=wanted), since_year, retail_label, keep)
 
 
 # DuckDB statement of the loans table over a view named loan_files, used as an

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from loanlens.jobs import loans as J
 from loanlens.jobs import search as S
 from loanlens.sources.dictionary import LEADS_DICTIONARY, LOANS_DICTIONARY, conform, describe_view
 from loanlens.plans.leads import LEADS_COLUMNS
-from loanlens.plans.loans import LOANS_COLUMNS, current_extracts
+from loanlens.operators.filters import in_scope, scope_rows
+from loanlens.plans.loans import LOANS_COLUMNS, current_extracts, loans_table
+from loanlens.sources.schemas import SCHEMAS
 
 
 def plan_of(df) -> str:
@@ -81,3 +84,21 @@ def test_current_extracts_of_odd_rows(spark):
     got = {tuple(r) for r in current_extracts(files).collect()}
     assert got == {("1", "new", 2), ("2", None, None), (None, "b", 2), ("3", None, 5)}
     assert current_extracts(files).count() == 4 and current_extracts(files.limit(0)).isEmpty()
+
+
+def test_scope_applies_before_the_shuffle(spark, data_root):
+    plan = plan_of(J.branch_scope(spark, os.path.join(data_root, "sf0.01")))
+    assert "= BR007" in plan.split("Exchange")[1]
+
+
+def test_scope_follows_the_current_extract(spark):
+    # made-up extracts: number, branch, start year, extraction day
+    made = [("moved away", "A", 2021, 1), ("moved away", "B", 2021, 2), ("moved in", None, 2021, 1), ("moved in", "A", 2021, 2),
+            ("moved in", "A", 2021, 2), ("no branch now", "A", 2021, 1), ("no branch now", None, 2021, 2), ("now old", "A", 2021, 1),
+            ("now old", "A", 2019, 2), ("case", "a", 2021, 1), (None, "A", 2021, 1)]
+    files = spark.createDataFrame([{"loan_number": n, "branch_code": b, "file_started_at": dt.datetime(year, 1, 1), "extracted_at": dt.datetime(2022, 1, day)}
+                                   for n, b, year, day in made], SCHEMAS["loan_files"])
+    for branch, everyone, want in (("A", False, {"moved in", None}), (None, False, set()), ("A", True, {"moved away", "moved in", "no branch now", "case", None})):
+        rows = scope_rows(loans_table(files, where=in_scope(branch, everyone)), branch, everyone).collect()
+        assert len(rows) == len(want) and {r["loan_number"] for r in rows} == want
+        assert sorted(map(str, rows)) == sorted(map(str, scope_rows(loans_table(files), branch, everyone).collect()))
